@@ -1,0 +1,19 @@
+import pytest
+
+from casewatch.plans import attribution as A
+from casewatch.plans import reference_sql
+from tests.compare import assert_same
+
+QUERIES = [
+    "seller_app_prior", "case_app_bayes_model", "seller_app_posterior", "seller_app_order_counts",
+    "case_day_app_likelihood", "case_app_scores", "seller_top_suspect_app", "app_expected_incidents",
+    "seller_new_case_apps", "seller_nick_conflicts", "case_calls_load_lag", "case_calls_window_gap",
+    "app_pair_shared_orders", "app_title_variants", "seller_ip_order_share",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sql(spark, sf001, name):
+    df = getattr(A, name)(spark, sf001)
+    n = assert_same(df, sf001, reference_sql()[name])
+    assert n > 0
