@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,58 @@ class TableStore:
         return {r[0].split("=", 1)[1] for r in rows}
 
 
+def write_days(store: TableStore, df: DataFrame, name: str, schema: T.StructType, days: list[str]) -> None:
+    """Replace the partitions of ``days`` with the rows of ``df`` (which has ``ds``).
+
+    One dynamic-overwrite insert writes every day that has rows; days of the
+    list without rows are then emptied one by one, so a stale earlier result
+    never survives. Days outside the list are never touched.
+    """
+    for d in days:
+        parse_day(d)
+    wanted = set(days)
+    table = store.ensure_table(name, schema)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "ds"]
+    rows = df.where(F.col("ds").isin(sorted(wanted))).select(*cols, F.col("ds").cast("string").alias("ds"))
+    rows = rows.persist()
+    try:
+        present = {r[0] for r in rows.select("ds").distinct().collect()}
+        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    finally:
+        rows.unpersist()
+    empty = df.sparkSession.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "ds"]))
+    for d in sorted(wanted - present):
+        store.overwrite_partition(empty, name, schema, d)
+
+
+def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str],
+             compute: Callable[[list[str]], DataFrame], chunk_days: int = 7) -> None:
+    """Write ``compute(chunk)`` for consecutive chunks of ``days``, resumably.
+
+    Each finished chunk is recorded in a log table beside the output; a run
+    stopped part-way skips the recorded days when started again, and a day
+    redone gives the same partition because every chunk overwrites its days.
+    """
+    log = f"{name}__done"
+    done = store.partitions(log, _LOG_SCHEMA)
+    todo = [d for d in days if d not in done]
+    for i in range(0, len(todo), chunk_days):
+        chunk = todo[i:i + chunk_days]
+        write_days(store, compute(chunk), name, schema, chunk)
+        marks = df_of_days(store.spark, chunk)
+        write_log = marks.select(F.current_timestamp().alias("finished_at"), "ds")
+        write_log.write.option("partitionOverwriteMode", "dynamic").insertInto(store.ensure_table(log, _LOG_SCHEMA),
+                                                                              overwrite=True)
+
+
+def df_of_days(spark: SparkSession, days: list[str]) -> DataFrame:
+    """A one-column DataFrame (``ds``) of the given day keys."""
+    return spark.createDataFrame([(d,) for d in days], "ds string")
+
+
+_LOG_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampType(), True, {"comment": "when the day was written"})])
+
+
 def with_ds(schema: T.StructType) -> T.StructType:
     """The stored form of an output schema: its columns plus ``ds``."""
     return T.StructType(list(schema.fields) + [T.StructField("ds", T.StringType(), True)])
