@@ -151,7 +151,7 @@ def write_days(store: TableStore, df: DataFrame, name: str, schema: T.StructType
     rows = rows.persist()
     try:
         present = {r[0] for r in rows.select("ds").distinct().collect()}
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        _insert_days(rows, table)
     finally:
         rows.unpersist()
     empty = df.sparkSession.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "ds"]))
@@ -175,8 +175,23 @@ def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str]
         write_days(store, compute(chunk), name, schema, chunk)
         marks = df_of_days(store.spark, chunk)
         write_log = marks.select(F.current_timestamp().alias("finished_at"), "ds")
-        write_log.write.option("partitionOverwriteMode", "dynamic").insertInto(store.ensure_table(log, _LOG_SCHEMA),
-                                                                              overwrite=True)
+        _insert_days(write_log, store.ensure_table(log, _LOG_SCHEMA))
+
+
+def _insert_days(rows: DataFrame, table: str) -> None:
+    """Overwrite exactly the ``ds`` partitions present in ``rows``.
+
+    The overwrite mode is switched to dynamic for this one statement (and
+    restored after), so partitions without rows in ``rows`` are kept.
+    """
+    spark = rows.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def df_of_days(spark: SparkSession, days: list[str]) -> DataFrame:
