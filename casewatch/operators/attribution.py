@@ -185,3 +185,124 @@ def normalize_posterior(scores: DataFrame) -> DataFrame:
 def seller_app_posterior(case_calls: DataFrame, prior: DataFrame, case_date: str) -> DataFrame:
     """Posterior per (case day, seller, app) from the calls and a prior table."""
     return normalize_posterior(apply_prior(daily_likelihood(case_calls, case_date), prior))
+
+
+# ---------------------------------------------------------------- backfills over run days
+#
+# A backfill over run days b needs, per b, the prior from history ds ≤ b − 3
+# and the case window ds ≥ b − 2. Running the daily job once per b would scan
+# the whole history once per day. Instead each fact is tagged with the run
+# days it belongs to and expanded once: an order first loaded on day f counts
+# in every prior with b ≥ f + 3; a case row counts in every run with
+# b ≤ min(load day, creation day) + 2. Each expansion is bounded by the number
+# of run days and is exactly as large as the outputs it feeds.
+
+
+def _day_num(c: Column) -> Column:
+    return F.unix_date(F.to_date(F.try_to_timestamp(c, F.lit("yyyyMMdd"))))
+
+
+def _run_days(lo: Column, hi: Column, first: int, last: int) -> Column:
+    """Run-day numbers in ``[max(lo, first), min(hi, last)]`` as an array."""
+    a, b = F.greatest(lo, F.lit(first)), F.least(hi, F.lit(last))
+    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<int>"))
+
+
+def _as_of_days(df: DataFrame, keys: Sequence[str], day: str, value: str, first: int, last: int,
+                offset: int) -> DataFrame:
+    """Expand a step series (``value`` from ``day`` until the key's next day)
+    to one row per run day ``b`` with ``day ≤ b − offset``: (keys…, b, value)."""
+    w = Window.partitionBy(*_cols(keys)).orderBy(day)
+    nxt = F.lead(day).over(w)
+    steps = df.withColumn("_next", F.coalesce(nxt, F.lit(last + offset + 1)))
+    runs = _run_days(F.col(day) + F.lit(offset), F.col("_next") + F.lit(offset - 1), first, last)
+    return steps.select(*_cols(keys), F.explode(runs).alias("b"), value)
+
+
+def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag: int = 3) -> DataFrame:
+    """The prior table of every run day b in ``[first, last]``, history ds ≤ b − lag.
+
+    Columns: b (day number), event_date, seller_id, seller_nick, appkey,
+    app_so_cnt, total_call, app_prior_prob, app_prior_prob_units.
+    """
+    f_n, l_n = _day_int(first), _day_int(last)
+    calls = case_calls.where(F.col("ds") <= F.lit(_day_text(l_n - history_lag))).withColumn("_dn", _day_num(F.col("ds")))
+    firsts = calls.groupBy("seller_id", "appkey", "order_id").agg(F.min("_dn").alias("_f"))
+    steps = (firsts.groupBy("seller_id", "appkey", "_f").agg(F.count("order_id").alias("_c"))
+             .withColumn("_cum", F.sum("_c").over(Window.partitionBy("seller_id", "appkey").orderBy("_f")
+                                                  .rowsBetween(Window.unboundedPreceding, 0))))
+    pairs = _as_of_days(steps, ["seller_id", "appkey"], "_f", "_cum", f_n, l_n, history_lag)
+    nick_first = (calls.where(F.col("seller_nick").isNotNull()).groupBy("seller_id", "seller_nick")
+                  .agg(F.min("_dn").alias("_f")))
+    nick_steps = (nick_first.groupBy("seller_id", "_f").agg(F.max("seller_nick").alias("_nick"))
+                  .withColumn("_nick", F.max("_nick").over(Window.partitionBy("seller_id").orderBy("_f")
+                                                           .rowsBetween(Window.unboundedPreceding, 0))))
+    nicks = _as_of_days(nick_steps, ["seller_id"], "_f", "_nick", f_n, l_n, history_lag)
+    totals = Window.partitionBy("seller_id", "b")
+    out = (pairs.withColumnRenamed("_cum", "app_so_cnt")
+           .withColumn("total_call", F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(totals)))
+           .join(nicks, ["seller_id", "b"], "left"))
+    units = rounded_units("app_so_cnt", "total_call", SHARE_SCALE)
+    return out.select(
+        "b", F.date_format(F.date_from_unix_date(F.col("b") - 1), "yyyyMMdd").alias("event_date"),
+        "seller_id", F.col("_nick").alias("seller_nick"), "appkey", "app_so_cnt", "total_call",
+        units_to_double(units, SHARE_SCALE).alias("app_prior_prob"), units.alias("app_prior_prob_units"),
+    )
+
+
+def likelihood_by_run_day(case_calls: DataFrame, first: str, last: str, case_lag: int = 2) -> DataFrame:
+    """``daily_likelihood`` of every run day b with case window from b − lag.
+
+    A case row belongs to run b when both its load day and its creation day
+    are ≥ b − lag, i.e. ``b ≤ min(load, creation) + lag``.
+    """
+    f_n, l_n = _day_int(first), _day_int(last)
+    rows = (case_calls.where((F.col("ds") >= F.lit(_day_text(f_n - case_lag)))
+                             & (F.col("gmt_create") >= day_start(_day_text(f_n - case_lag))))
+            .withColumn("create_date", day_key("gmt_create"))
+            .withColumn("_k", F.least(_day_num(F.col("ds")), F.unix_date(F.to_date("gmt_create")))))
+    per_order = rows.groupBy("create_date", "seller_id", "appkey", "order_id").agg(F.max("_k").alias("_k"))
+    runs = per_order.select("create_date", "seller_id", "appkey", "order_id",
+                            F.explode(_run_days(F.lit(f_n), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
+    counted = runs.groupBy("b", "create_date", "seller_id", "appkey").agg(F.count("order_id").alias("app_order_cnt"))
+    nick_rows = (rows.where(F.col("seller_nick").isNotNull()).groupBy("create_date", "seller_id", "seller_nick")
+                 .agg(F.max("_k").alias("_k")))
+    nicks = (nick_rows.select("create_date", "seller_id", "seller_nick",
+                              F.explode(_run_days(F.lit(f_n), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
+             .groupBy("b", "create_date", "seller_id").agg(F.max("seller_nick").alias("seller_nick")))
+    w = Window.partitionBy("b", "create_date", "seller_id")
+    out = (counted.withColumn("seller_order_sum", F.when(F.col("seller_id").isNotNull(), F.sum("app_order_cnt").over(w)))
+           .join(nicks, ["b", "create_date", "seller_id"], "left"))
+    units = rounded_units("app_order_cnt", "seller_order_sum", SHARE_SCALE)
+    return out.withColumn("app_base_prob_units", units).withColumn("app_base_prob", units_to_double(units, SHARE_SCALE))
+
+
+def posterior_by_run_day(likelihood: DataFrame, prior: DataFrame) -> DataFrame:
+    """Posterior of every run day from per-run-day likelihoods and priors (both with ``b``).
+
+    Columns: b, then the seven posterior columns.
+    """
+    p = prior.where(F.col("seller_id").isNotNull() & F.col("appkey").isNotNull()).select(
+        "b", "seller_id", "appkey", F.col("app_prior_prob").alias("_prior"))
+    joined = likelihood.where(F.col("seller_id").isNotNull()).join(p, ["b", "seller_id", "appkey"], "left")
+    prior_units = F.coalesce(double_to_units("_prior", SHARE_SCALE), F.lit(10**SHARE_SCALE).cast("long"))
+    score = rounded_units(F.col("app_base_prob_units") * prior_units, F.lit(10 ** (2 * SHARE_SCALE)), SCORE_SCALE)
+    scored = joined.withColumn("_s", score)
+    evidence = F.sum("_s").over(Window.partitionBy("b", "create_date", "seller_id"))
+    scored = scored.withColumn("_e", evidence)
+    return scored.select(
+        "b", F.col("create_date").alias("event_date"), "seller_id", "seller_nick", "appkey",
+        units_to_double("_s", SCORE_SCALE).alias("s_bayes_app_prob"),
+        units_to_double("_e", SCORE_SCALE).alias("s_bayes_prob"),
+        units_to_double(rounded_units("_s", "_e", SCORE_SCALE), SCORE_SCALE).alias("app_poster_prob"),
+    )
+
+
+def _day_int(day: str) -> int:
+    import datetime as _dt
+    return (_dt.datetime.strptime(day, "%Y%m%d").date() - _dt.date(1970, 1, 1)).days
+
+
+def _day_text(n: int) -> str:
+    import datetime as _dt
+    return (_dt.date(1970, 1, 1) + _dt.timedelta(days=n)).strftime("%Y%m%d")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import (
     day_key,
+    day_range,
     day_start,
-    rounded_ratio,
     shift_day,
     today_key,
     units_to_double,
@@ -282,3 +282,50 @@ def seller_ip_order_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return shares.select("owner_id", "dst_addr", "order_cnt", "owner_total", "ip_share")
 
 
+
+
+# ---------------------------------------------------------------- backfill
+
+RANGE_FIRST = "20260910"
+RANGE_LAST = "20261015"
+HISTORY_LAG = 3
+CASE_LAG = 2
+
+
+def _with_ds_from_run_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("ds", F.date_format(F.date_from_unix_date("b"), "yyyyMMdd")).drop("b")
+
+
+def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str = RANGE_FIRST,
+                               last: str = RANGE_LAST, out_root: str | None = None,
+                               chunk_days: int = 7) -> DataFrame:
+    """Backfill of the daily attribution for every run day b in ``[first, last]``.
+
+    Run day b uses history ``ds ≤ b − 3`` and case window from ``b − 2``, as
+    the daily job would. Each chunk of run days is one plan over the calls
+    (no per-day rescans of the history); the prior partitions are written
+    first and the posterior of each day is computed from its stored prior.
+    Both tables are the daily job's, and the backfill resumes where it stopped.
+    """
+    from casewatch.sources.sinks import backfill
+
+    ctx = JobContext(spark, source_dir, out_root)
+    calls = ctx.table(CASE_CALLS)
+    days = day_range(first, last)
+
+    def priors(chunk: list[str]) -> DataFrame:
+        p = attr.prior_by_run_day(calls, chunk[0], chunk[-1], HISTORY_LAG)
+        return _with_ds_from_run_day(p)
+
+    def posteriors(chunk: list[str]) -> DataFrame:
+        stored = (ctx.store.read_table(PRIOR_TABLE, schemas.SELLER_APP_PRIOR)
+                  .where(F.col("ds").isin(chunk))
+                  .withColumn("b", F.unix_date(F.to_date("ds", "yyyyMMdd"))))
+        lk = attr.likelihood_by_run_day(calls, chunk[0], chunk[-1], CASE_LAG)
+        return _with_ds_from_run_day(attr.posterior_by_run_day(lk, stored))
+
+    backfill(ctx.store, PRIOR_TABLE, schemas.SELLER_APP_PRIOR, days, priors, chunk_days)
+    backfill(ctx.store, POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR, days, posteriors, chunk_days)
+    stored = ctx.store.read_table(POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR)
+    return stored.where(F.col("ds").between(first, last)).select(
+        "ds", *[f.name for f in schemas.SELLER_APP_POSTERIOR.fields])

@@ -89,3 +89,8 @@ ORDER_EVENTS_CLEAN = schema([
     ("src_channel", S, "channel"),
     ("ext_type", S, "sub-channel"),
 ])
+
+IP_NEW_OWNERS = schema([
+    ("src_ip", S, "receiving address"),
+    ("new_owner_cnt", L, "sellers reached that were not reached the day before"),
+])

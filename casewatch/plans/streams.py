@@ -1,0 +1,225 @@
+"""Incremental and streaming upkeep of the counts behind the daily jobs.
+
+* ``seller_app_prior_incremental`` keeps the distinct (seller, app, order)
+  facts of every merged load day in a state table, so the prior is counted
+  from the compact state instead of rescanning the raw call history.
+* The streaming jobs read a source as a stream of appended files. Duplicates
+  are dropped in Spark's checkpointed state store and every micro-batch
+  writes its output idempotently (a replayed batch overwrites what it wrote
+  before), so a restart after a stop neither loses nor double-counts rows.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from casewatch.functions.columns import rounded_units, units_to_double
+from casewatch.operators import trends as tr
+from casewatch.plans import schemas
+from casewatch.plans.context import JobContext
+from casewatch.sources.sinks import TableStore, backfill, write_days
+from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, read_source_stream
+
+BASE_DATE = "20261015"
+# Per-batch log of new (day, address, seller) pairs; partition columns typed
+# explicitly so day keys stay text.
+PAIR_LOG_SCHEMA = "dst_addr string, owner_id bigint, batch bigint, ds string"
+STATE_TABLE = "seller_app_order_state"
+
+
+def _priors_from_counts(counts: DataFrame) -> DataFrame:
+    """(seller_id, appkey, app_so_cnt) → adds the seller's total and the prior."""
+    total = F.sum("app_so_cnt").over(Window.partitionBy("seller_id"))
+    out = counts.withColumn("total_call", total)
+    prior = units_to_double(rounded_units("app_so_cnt", "total_call", 5), 5)
+    return out.select("seller_id", "appkey", "app_so_cnt", "total_call", prior.alias("app_prior_prob"))
+
+
+def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, "left_anti")
+
+
+# ---------------------------------------------------------------- merged load days
+
+
+def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], chunk_days: int = 7) -> None:
+    """Merge the calls of ``days`` into the (seller, app, order) state.
+
+    A fact is stored once, under the first merged day that brought it, so
+    merging a day twice, or days out of order, leaves the same set of facts.
+    Merged days are recorded; a merge stopped part-way is finished by the
+    next call, which skips the recorded days.
+    """
+    def new_facts(chunk: list[str]) -> DataFrame:
+        rows = case_calls.where(F.col("ds").isin(chunk) & F.col("seller_id").isNotNull())
+        facts = rows.groupBy("seller_id", "appkey", "order_id").agg(F.min("ds").alias("ds"))
+        known = (store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
+                 .where(~F.col("ds").isin(chunk)).select("seller_id", "appkey", "order_id"))
+        return _null_safe_anti(facts, known, ["seller_id", "appkey", "order_id"])
+
+    backfill(store, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, days, new_facts, chunk_days)
+
+
+def counts_from_state(store: TableStore) -> DataFrame:
+    state = store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
+    counts = state.groupBy("seller_id", "appkey").agg(F.count_distinct("order_id").alias("app_so_cnt"))
+    return _priors_from_counts(counts)
+
+
+def seller_app_prior_incremental(spark: SparkSession, source_dir: str, base_date: str = BASE_DATE,
+                                 out_root: str | None = None) -> DataFrame:
+    """Merge every load day up to ``base_date`` not merged yet, then return the
+    per-(seller, app) counts and priors from the state."""
+    ctx = JobContext(spark, source_dir, out_root)
+    calls = ctx.table(CASE_CALLS)
+    days = sorted(r[0] for r in calls.where(F.col("ds") <= F.lit(base_date)).select("ds").distinct().collect())
+    merge_load_days(ctx.store, calls, days)
+    return counts_from_state(ctx.store)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_home(ctx: JobContext, name: str) -> str:
+    tag = hashlib.sha1(ctx.source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return ctx.store.location(f"_streams/{name}_{tag}")
+
+
+def _run_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> None:
+    q = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+         .foreachBatch(sink).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def _batch_log_write(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to its own folder; a replay overwrites it."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{folder}/batch={batch_id}")
+
+
+def _latest_per_key(spark: SparkSession, folder: str, schema: str, keys: Sequence[str],
+                    values: Sequence[str]) -> DataFrame:
+    """The newest value per key of a per-batch change log."""
+    log = spark.read.schema(schema).parquet(folder)
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
+    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming upkeep of per-(seller, app) distinct case orders and priors.
+
+    The stream drops repeated (seller, app, order) facts in the state store
+    and updates each pair's count; every micro-batch logs the new counts of
+    the pairs it changed. The result takes each pair's latest count.
+    """
+    ctx = JobContext(spark, source_dir, out_root)
+    home = _stream_home(ctx, "seller_app_counts")
+    calls = read_source_stream(spark, source_dir, CASE_CALLS, max_files_per_trigger)
+    facts = calls.where(F.col("seller_id").isNotNull()).select("seller_id", "appkey", "order_id").dropDuplicates()
+    counts = facts.groupBy("seller_id", "appkey").agg(F.count("order_id").alias("app_so_cnt"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _batch_log_write(batch, f"{home}/counts", batch_id)
+
+    _run_available(counts, f"{home}/checkpoint", sink)
+    current = _latest_per_key(spark, f"{home}/counts", "seller_id bigint, appkey string, app_so_cnt bigint, batch bigint",
+                              ["seller_id", "appkey"], ["app_so_cnt"])
+    return _priors_from_counts(current)
+
+
+def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys: Sequence[str]) -> None:
+    """Upsert rows keyed by ``keys`` (which include ``ds``) into a day-partitioned table.
+
+    Only the days the updates touch are rewritten: their current rows minus
+    the updated keys (NULL-safe), plus the updates. The merged days are
+    checkpointed first, since they are written over the files they came from.
+    """
+    updates = updates.persist()
+    try:
+        days = sorted(r[0] for r in updates.select("ds").distinct().collect())
+        if not days:
+            return
+        current = store.read_table(name, schema).where(F.col("ds").isin(days))
+        cols = [f.name for f in schema.fields if f.name != "ds"] + ["ds"]
+        merged = _null_safe_anti(current, updates.select(*keys), keys).select(*cols).unionByName(updates.select(*cols))
+        write_days(store, merged.checkpoint(), name, schema, days)
+    finally:
+        updates.unpersist()
+
+
+def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming upkeep of the daily (address, seller) pair table.
+
+    Event IDs and order IDs of each pair are deduplicated in the state store
+    (one stream of tagged IDs), so a redelivered event changes nothing; each
+    micro-batch upserts the pairs it changed, late rows included.
+    """
+    ctx = JobContext(spark, source_dir, out_root)
+    home = _stream_home(ctx, "ip_owner_pairs")
+    pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
+    keys = ["ds", F.col("dst_addr").alias("src_ip"), "owner_id"]
+    ids = (pulls.select(*keys, F.lit("event").alias("kind"), F.col("event_id").alias("id"))
+           .unionByName(pulls.where(F.col("order_id").isNotNull())
+                        .select(*keys, F.lit("order").alias("kind"), F.col("order_id").alias("id"))))
+    counts = (ids.dropDuplicates(["ds", "src_ip", "owner_id", "kind", "id"])
+              .groupBy("ds", "src_ip", "owner_id")
+              .agg(F.count(F.when(F.col("kind") == "event", 1)).alias("events"),
+                   F.count(F.when(F.col("kind") == "order", 1)).alias("orders")))
+    table = "ip_owner_pairs_stream"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_days(TableStore(batch.sparkSession, ctx.store.root), batch, table, schemas.IP_OWNER_PAIRS,
+                    ["ds", "src_ip", "owner_id"])
+
+    _run_available(counts, f"{home}/checkpoint", sink)
+    return ctx.store.read_table(table, schemas.IP_OWNER_PAIRS).select("ds", "src_ip", "owner_id", "events", "orders")
+
+
+def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuously maintained count per (day, address) of sellers not reached the day before.
+
+    New distinct (day, address, seller) pairs are logged per micro-batch; the
+    counts of the days a batch touches, and of the days after them (a late
+    pair for day d − 1 can remove a seller from day d), are recomputed and
+    overwritten.
+    """
+    ctx = JobContext(spark, source_dir, out_root)
+    home = _stream_home(ctx, "ip_new_owners")
+    pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
+    pairs = pulls.select("ds", "dst_addr", "owner_id").dropDuplicates()
+    table = "ip_new_owners_stream"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _batch_log_write(batch, f"{home}/pairs", batch_id, ["ds"])
+            touched = sorted(r[0] for r in batch.select("ds").distinct().collect())
+        finally:
+            batch.unpersist()
+        if not touched:
+            return
+        from casewatch.functions.columns import shift_day
+        affected = sorted(set(touched) | {shift_day(d, 1) for d in touched})
+        needed = sorted(set(affected) | {shift_day(d, -1) for d in affected})
+        known = session.read.schema(PAIR_LOG_SCHEMA).parquet(f"{home}/pairs").where(F.col("ds").isin(needed)).select("ds", "dst_addr", "owner_id")
+        present = {r[0] for r in known.where(F.col("ds").isin(affected)).select("ds").distinct().collect()}
+        new = tr.new_members(known.distinct()).where(F.col("ds").isin(affected))
+        out = new.select(F.col("dst_addr").alias("src_ip"), "new_owner_cnt", "ds")
+        write_days(TableStore(session, ctx.store.root), out, table, schemas.IP_NEW_OWNERS, sorted(present | set(touched)))
+
+    _run_available(pairs, f"{home}/checkpoint", sink, output_mode="append")
+    return ctx.store.read_table(table, schemas.IP_NEW_OWNERS).select("ds", "src_ip", "new_owner_cnt")

@@ -133,3 +133,26 @@ def filter_equalities(df: DataFrame, equalities: dict[str, str]) -> DataFrame:
     for column, value in equalities.items():
         cond = cond & (F.col(column) == F.lit(value))
     return df.where(cond)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one source table as a stream of appended files.
+
+    A table kept as a folder of Parquet files is streamed from that folder;
+    a table kept as one file is streamed from its parent folder with a file
+    name filter, so new files of other tables are never picked up.
+    """
+    path = source_path(source_dir, name)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
