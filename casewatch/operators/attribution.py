@@ -239,9 +239,12 @@ def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag:
                                                            .rowsBetween(Window.unboundedPreceding, 0))))
     nicks = _as_of_days(nick_steps, ["seller_id"], "_f", "_nick", f_n, l_n, history_lag)
     totals = Window.partitionBy("seller_id", "b")
-    out = (pairs.withColumnRenamed("_cum", "app_so_cnt")
-           .withColumn("total_call", F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(totals)))
-           .join(nicks, ["seller_id", "b"], "left"))
+    counted = (pairs.withColumnRenamed("_cum", "app_so_cnt")
+               .withColumn("total_call", F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(totals))))
+    # NULL sellers are one group here too, so their nick is joined NULL-safely.
+    nicks = nicks.withColumnRenamed("seller_id", "_nick_seller").withColumnRenamed("b", "_nick_b")
+    out = counted.join(nicks, counted["seller_id"].eqNullSafe(nicks["_nick_seller"]) & (counted["b"] == nicks["_nick_b"]),
+                       "left").drop("_nick_seller", "_nick_b")
     units = rounded_units("app_so_cnt", "total_call", SHARE_SCALE)
     return out.select(
         "b", F.date_format(F.date_from_unix_date(F.col("b") - 1), "yyyyMMdd").alias("event_date"),
