@@ -23,3 +23,12 @@ def job(name):
 def test_matches_reference_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
     assert_same(df, sf001, reference_sql()[name])
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd = data_root / "odd"
+    if not odd.exists():
+        pytest.skip("no odd-rows sample")
+    df = job(name)(spark, str(odd))
+    assert_same(df, str(odd), reference_sql()[name])
