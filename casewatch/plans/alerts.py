@@ -79,7 +79,7 @@ def app_alert_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDAT
 
 def app_alert_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                            excluded: Sequence[str] = FIRST_PARTY_APPS, out_root: str | None = None,
-                           chunk_days: int = 7) -> DataFrame:
+                           chunk_days: int = 16) -> DataFrame:
     """Backfill of the alert report, one partition per snapshot day, resumable."""
     ctx = JobContext(spark, source_dir, out_root)
     report = ctx.table(APP_CASE_REPORT)

@@ -298,7 +298,7 @@ def _with_ds_from_run_day(df: DataFrame) -> DataFrame:
 
 def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str = RANGE_FIRST,
                                last: str = RANGE_LAST, out_root: str | None = None,
-                               chunk_days: int = 7) -> DataFrame:
+                               chunk_days: int = 31) -> DataFrame:
     """Backfill of the daily attribution for every run day b in ``[first, last]``.
 
     Run day b uses history ``ds ≤ b − 3`` and case window from ``b − 2``, as

@@ -50,7 +50,7 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 # ---------------------------------------------------------------- merged load days
 
 
-def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], chunk_days: int = 7) -> None:
+def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], chunk_days: int = 16) -> None:
     """Merge the calls of ``days`` into the (seller, app, order) state.
 
     A fact is stored once, under the first merged day that brought it, so

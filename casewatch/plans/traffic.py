@@ -90,7 +90,7 @@ def ip_traffic_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDA
 
 def ip_traffic_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                             lookback: int = LOOKBACK_DAYS, out_root: str | None = None,
-                            chunk_days: int = 7) -> DataFrame:
+                            chunk_days: int = 16) -> DataFrame:
     """Backfill of the traffic report, one partition per day, resumable.
 
     Each chunk of days is one plan: one scan of each source over the chunk
