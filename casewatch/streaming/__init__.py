@@ -1,15 +1 @@
-"""Streaming and incremental jobs: checkpointed state-store dedupe with idempotent per-batch sinks."""
-
-from casewatch.plans.streams import (
-    ip_new_owners_stream,
-    ip_owner_pairs_stream,
-    merge_load_days,
-    seller_app_counts_stream,
-    seller_app_prior_incremental,
-    upsert_days,
-)
-
-__all__ = [
-    "ip_new_owners_stream", "ip_owner_pairs_stream", "merge_load_days", "seller_app_counts_stream",
-    "seller_app_prior_incremental", "upsert_days",
-]
+"""Structured Streaming jobs with checkpointed state and idempotent sinks."""

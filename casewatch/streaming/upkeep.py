@@ -1,12 +1,11 @@
-"""Incremental and streaming upkeep of the counts behind the daily jobs.
-
-* ``seller_app_prior_incremental`` keeps the distinct (seller, app, order)
-  facts of every merged load day in a state table, so the prior is counted
-  from the compact state instead of rescanning the raw call history.
-* The streaming jobs read a source as a stream of appended files. Duplicates
-  are dropped in Spark's checkpointed state store and every micro-batch
-  writes its output idempotently (a replayed batch overwrites what it wrote
-  before), so a restart after a stop neither loses nor double-counts rows.
+"""Streaming upkeep of the counts behind the daily jobs.
+
+Each job reads a source table as a stream of appended files. Duplicates are
+dropped in Spark's checkpointed state store and every micro-batch writes its
+output idempotently (a replayed batch overwrites what it wrote before), so a
+restart after a stop neither loses nor double-counts rows. The jobs run with
+an ``availableNow`` trigger: everything that has arrived is processed, then
+the query stops; scheduling them repeatedly keeps the outputs current.
 """
 
 from __future__ import annotations
@@ -14,78 +13,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.functions.columns import rounded_units, units_to_double
 from casewatch.operators import trends as tr
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
-from casewatch.sources.sinks import TableStore, backfill, write_days
+from casewatch.plans.incremental import null_safe_anti, priors_from_counts
+from casewatch.sources.sinks import TableStore, write_days
 from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, read_source_stream
 
-BASE_DATE = "20261015"
 # Per-batch log of new (day, address, seller) pairs; partition columns typed
 # explicitly so day keys stay text.
 PAIR_LOG_SCHEMA = "dst_addr string, owner_id bigint, batch bigint, ds string"
-STATE_TABLE = "seller_app_order_state"
 
 
-def _priors_from_counts(counts: DataFrame) -> DataFrame:
-    """(seller_id, appkey, app_so_cnt) → adds the seller's total and the prior."""
-    total = F.sum("app_so_cnt").over(Window.partitionBy("seller_id"))
-    out = counts.withColumn("total_call", total)
-    prior = units_to_double(rounded_units("app_so_cnt", "total_call", 5), 5)
-    return out.select("seller_id", "appkey", "app_so_cnt", "total_call", prior.alias("app_prior_prob"))
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left_anti")
-
-
-# ---------------------------------------------------------------- merged load days
-
-
-def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], chunk_days: int = 16) -> None:
-    """Merge the calls of ``days`` into the (seller, app, order) state.
-
-    A fact is stored once, under the first merged day that brought it, so
-    merging a day twice, or days out of order, leaves the same set of facts.
-    Merged days are recorded; a merge stopped part-way is finished by the
-    next call, which skips the recorded days.
-    """
-    def new_facts(chunk: list[str]) -> DataFrame:
-        rows = case_calls.where(F.col("ds").isin(chunk) & F.col("seller_id").isNotNull())
-        facts = rows.groupBy("seller_id", "appkey", "order_id").agg(F.min("ds").alias("ds"))
-        known = (store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
-                 .where(~F.col("ds").isin(chunk)).select("seller_id", "appkey", "order_id"))
-        return _null_safe_anti(facts, known, ["seller_id", "appkey", "order_id"])
-
-    backfill(store, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, days, new_facts, chunk_days)
-
-
-def counts_from_state(store: TableStore) -> DataFrame:
-    state = store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
-    counts = state.groupBy("seller_id", "appkey").agg(F.count_distinct("order_id").alias("app_so_cnt"))
-    return _priors_from_counts(counts)
-
-
-def seller_app_prior_incremental(spark: SparkSession, source_dir: str, base_date: str = BASE_DATE,
-                                 out_root: str | None = None) -> DataFrame:
-    """Merge every load day up to ``base_date`` not merged yet, then return the
-    per-(seller, app) counts and priors from the state."""
-    ctx = JobContext(spark, source_dir, out_root)
-    calls = ctx.table(CASE_CALLS)
-    days = sorted(r[0] for r in calls.where(F.col("ds") <= F.lit(base_date)).select("ds").distinct().collect())
-    merge_load_days(ctx.store, calls, days)
-    return counts_from_state(ctx.store)
-
-
-# ---------------------------------------------------------------- streaming
 
 
 def _stream_home(ctx: JobContext, name: str) -> str:
@@ -135,7 +77,7 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     _run_available(counts, f"{home}/checkpoint", sink)
     current = _latest_per_key(spark, f"{home}/counts", "seller_id bigint, appkey string, app_so_cnt bigint, batch bigint",
                               ["seller_id", "appkey"], ["app_so_cnt"])
-    return _priors_from_counts(current)
+    return priors_from_counts(current)
 
 
 def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys: Sequence[str]) -> None:
@@ -152,7 +94,7 @@ def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys:
             return
         current = store.read_table(name, schema).where(F.col("ds").isin(days))
         cols = [f.name for f in schema.fields if f.name != "ds"] + ["ds"]
-        merged = _null_safe_anti(current, updates.select(*keys), keys).select(*cols).unionByName(updates.select(*cols))
+        merged = null_safe_anti(current, updates.select(*keys), keys).select(*cols).unionByName(updates.select(*cols))
         write_days(store, merged.checkpoint(), name, schema, days)
     finally:
         updates.unpersist()

@@ -5,7 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from casewatch.operators import attribution as attr
-from casewatch.plans import streams, traffic
+from casewatch.plans import incremental, traffic
+from casewatch.streaming import upkeep
 from casewatch.sources.tables import read_source
 
 
@@ -31,19 +32,19 @@ def test_restarted_streams_neither_lose_nor_double_count(spark, sf001):
     folder, events, chunks = _split_source(spark, sf001, "order_events", 2)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _append(events, chunks[0], f"{folder}/order_events.parquet")
-    streams.ip_owner_pairs_stream(spark, folder, out_root=out).count()
-    streams.ip_new_owners_stream(spark, folder, out_root=out).count()
+    upkeep.ip_owner_pairs_stream(spark, folder, out_root=out).count()
+    upkeep.ip_new_owners_stream(spark, folder, out_root=out).count()
     # Late files arrive (the second half, plus the first half delivered again as a new file).
     _append(events, chunks[1], f"{folder}/order_events.parquet")
     _append(events, chunks[0][:1], f"{folder}/order_events.parquet")
-    pairs = streams.ip_owner_pairs_stream(spark, folder, out_root=out)
+    pairs = upkeep.ip_owner_pairs_stream(spark, folder, out_root=out)
     batch = traffic.owner_pairs(traffic.tr.web_order_pulls(read_source(spark, sf001, "order_events")))
     assert _same(pairs, batch)
-    new = streams.ip_new_owners_stream(spark, folder, out_root=out)
+    new = upkeep.ip_new_owners_stream(spark, folder, out_root=out)
     for day in ["20261001", chunks[1][0], "20261010"]:
         one = traffic.ip_new_owners(spark, sf001, bizdate=day)
         assert _same(new.where(F.col("ds") == day).drop("ds"), one), day
-    again = streams.ip_owner_pairs_stream(spark, folder, out_root=out)
+    again = upkeep.ip_owner_pairs_stream(spark, folder, out_root=out)
     assert _same(again, batch)
 
 
@@ -52,12 +53,12 @@ def test_seller_counts_stream_and_incremental_state(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for chunk in chunks:
         _append(calls, chunk, f"{folder}/case_calls.parquet")
-        got = streams.seller_app_counts_stream(spark, folder, out_root=out)
+        got = upkeep.seller_app_counts_stream(spark, folder, out_root=out)
     whole = read_source(spark, sf001, "case_calls").where(F.col("seller_id").isNotNull())
     expected = attr.seller_app_counts(whole).select("seller_id", "appkey", "app_so_cnt", "total_call", "app_prior_prob")
     assert _same(got, expected)
     inc_out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Merge the late half first, then everything (out of order, with repeats).
-    streams.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
-    inc = streams.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
+    incremental.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
+    inc = incremental.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
     assert _same(inc, expected)
