@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import (
@@ -15,6 +15,7 @@ from casewatch.functions.columns import (
     shift_day,
 )
 from casewatch.operators import alerts as al
+from casewatch.operators.ranking import top_k_with_ties
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.sources.sinks import backfill
@@ -131,9 +132,14 @@ def flagged_app_sellers(spark: SparkSession, source_dir: str, bizdate: str = BIZ
 def app_case_report_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each (event day, app), the distinct rows of the latest snapshot holding it."""
     report = _report(spark, source_dir)
-    w = Window.partitionBy("event_date", *al.APP_KEYS)
-    latest = report.withColumn("_latest", F.max("ds").over(w)).where(F.col("ds") == F.col("_latest"))
-    return latest.drop("_latest").distinct().select(*al.REPORT_COLUMNS, "ds")
+    keys = ["event_date", *al.APP_KEYS]
+    # One row per key with its latest snapshot, then a NULL-safe semi-join:
+    # no task ever holds a whole key's history, however hot the key.
+    latest = report.groupBy(*keys).agg(F.max("ds").alias("_ds"))
+    cond = report["ds"] == latest["_ds"]
+    for k in keys:
+        cond = cond & report[k].eqNullSafe(latest[k])
+    return report.join(latest, cond, "left_semi").distinct().select(*al.REPORT_COLUMNS, "ds")
 
 
 RATIO_TEXT = r"^[0-9]+(\.[0-9]+)?%$"
@@ -171,9 +177,8 @@ def app_top_share_daily(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     """Per snapshot and event day, the apps with the ``k`` largest shares, ties kept."""
     report = al.with_share(_report(spark, source_dir)).where(F.col("share").isNotNull())
     rows = report.select("ds", "event_date", *al.APP_KEYS, "share").distinct()
-    ranked = rows.withColumn("share_rank", F.rank().over(
-        Window.partitionBy("ds", "event_date").orderBy(F.col("share").desc())).cast("int"))
-    return ranked.where(F.col("share_rank") <= k).select(
+    ranked = top_k_with_ties(rows, ["ds", "event_date"], "share", k, "share_rank")
+    return ranked.select(
         "ds", "event_date", *al.APP_KEYS, F.col("share").cast("double").alias("share"), "share_rank")
 
 

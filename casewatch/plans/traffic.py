@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import day_range, shift_day
 from casewatch.operators import trends as tr
+from casewatch.operators.ranking import top_k_with_ties
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.sources.sinks import backfill, write_days
@@ -249,9 +250,7 @@ def ip_daily_top_k(spark: SparkSession, source_dir: str, k: int = 10) -> DataFra
     """For each day, the ``k`` addresses pulling the most orders, ties kept."""
     daily = _ctx(spark, source_dir).table(IP_DAILY).where(F.col("order_id_cnt_uv").isNotNull())
     rows = daily.select("ds", "src_ip", "order_id_cnt_uv").distinct()
-    ranked = rows.withColumn("pull_rank", F.rank().over(
-        Window.partitionBy("ds").orderBy(F.col("order_id_cnt_uv").desc())).cast("int"))
-    return ranked.where(F.col("pull_rank") <= k)
+    return top_k_with_ties(rows, ["ds"], "order_id_cnt_uv", k, "pull_rank")
 
 
 # ---------------------------------------------------------------- access events
