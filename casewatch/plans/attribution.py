@@ -329,3 +329,25 @@ def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str
     stored = ctx.store.read_table(POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR)
     return stored.where(F.col("ds").between(first, last)).select(
         "ds", *[f.name for f in schemas.SELLER_APP_POSTERIOR.fields])
+
+
+def seller_posterior_revisions(spark: SparkSession, source_dir: str, first: str = RANGE_FIRST,
+                               last: str = RANGE_LAST) -> DataFrame:
+    """Posteriors that changed from one run day to the next for the same case day,
+    seller and app, as late-loaded calls arrive: how stable an attribution is.
+
+    Run days use the backfill's cut-offs (history to b − 3, cases from b − 2);
+    all run days are one plan. Only pairs present on both run days are compared,
+    and a change to or from NULL counts as a change.
+    """
+    calls = JobContext(spark, source_dir).table(CASE_CALLS)
+    prior = attr.prior_by_run_day(calls, first, last, HISTORY_LAG)
+    post = attr.posterior_by_run_day(attr.likelihood_by_run_day(calls, first, last, CASE_LAG), prior)
+    keys = ["event_date", "seller_id", "appkey"]
+    now = post.select("b", *keys, F.col("app_poster_prob").alias("new_posterior"))
+    before = post.select((F.col("b") + 1).alias("b"), *keys, F.col("app_poster_prob").alias("prev_posterior"))
+    cond = (now["b"] == before["b"]) & (now["event_date"] == before["event_date"]) & (now["seller_id"] == before["seller_id"])
+    cond = cond & now["appkey"].eqNullSafe(before["appkey"])
+    changed = now.join(before, cond, "inner").where(~now["new_posterior"].eqNullSafe(before["prev_posterior"]))
+    return changed.select(F.date_format(F.date_from_unix_date(now["b"]), "yyyyMMdd").alias("ds"),
+                          now["event_date"], now["seller_id"], now["appkey"], "prev_posterior", "new_posterior")

@@ -342,3 +342,19 @@ def order_events_dedup(spark: SparkSession, source_dir: str, out_root: str | Non
     write_days(ctx.store, clean, EVENTS_CLEAN_TABLE, schemas.ORDER_EVENTS_CLEAN, days)
     stored = ctx.store.read_table(EVENTS_CLEAN_TABLE, schemas.ORDER_EVENTS_CLEAN)
     return stored.select(*[f.name for f in schemas.ORDER_EVENTS_CLEAN.fields], "ds")
+
+
+def ip_report_streaks(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
+                      lookback: int = LOOKBACK_DAYS, minimums: Mapping[str, int] = tr.REPORT_MINIMUMS) -> DataFrame:
+    """For each address and day it is in the traffic report, how many consecutive
+    days it has been in it: persistent crawlers against one-off spikes.
+
+    The report of every day in ``[first, last]`` is one plan (peak window of
+    ``lookback`` days before each day); streaks are islands of consecutive
+    calendar days per address.
+    """
+    from casewatch.operators.alerts import consecutive_streaks
+
+    rows = report_rows(_ctx(spark, source_dir), day_range(first, last), lookback, minimums=minimums)
+    present = rows.select("ds", "src_ip").distinct()
+    return consecutive_streaks(present, ["src_ip"]).select("ds", "src_ip", "streak_days")
