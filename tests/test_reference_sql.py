@@ -7,12 +7,12 @@ import pytest
 from casewatch.plans import reference_sql
 from tests.compare import assert_same
 
-MODULES = ["attribution", "alerts", "traffic", "devices", "quality"]
+MODULES = ["attribution", "alerts", "traffic", "devices", "quality", "incremental"]
 
 
 def job(name):
-    for m in MODULES:
-        mod = importlib.import_module(f"casewatch.plans.{m}")
+    for m in [f"casewatch.plans.{m}" for m in MODULES] + ["casewatch.streaming.upkeep"]:
+        mod = importlib.import_module(m)
         fn = getattr(mod, name, None)
         if callable(fn) and fn.__module__ == mod.__name__:
             return fn
