@@ -61,3 +61,16 @@ def test_backfill_resumes_and_redoes_nothing(spark):
     assert calls[2:] == [["20261004", "20261005"]]
     assert store.read_table("t", SCHEMA).select("ds").distinct().count() == 5
     assert store.read_table("t", SCHEMA).where(F.col("ds") == "20261003").count() == 1
+
+
+def test_per_day_text_export_keeps_other_days(spark, scratch):
+    from casewatch.plans import devices
+    from tests.fixtures import write_sources
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/extract"
+    day1 = write_sources(spark, {"device_locations": [("a", "北京市", "20261001", "lbs")]})
+    devices.device_city_extract_all_days(spark, day1, out_path=out)
+    day2 = write_sources(spark, {"device_locations": [("b", "上海市", "20261002", "lbs")]})
+    devices.device_city_extract_all_days(spark, day2, out_path=out)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["a\t北京", "b\t上海"]
