@@ -31,13 +31,15 @@ def device_city_extract(spark: SparkSession, source_dir: str, day: str = DAY, pr
     """Distinct (device, city) pairs of one day and product, exported as text.
 
     Only the (day, product) slice is read. The rows are written as
-    tab-separated text without a header to ``out_path`` (by default a folder
-    in the output store), replacing earlier output there.
+    tab-separated text without a header under ``out_path`` (by default a
+    folder in the output store), in ``event_product=<product>/event_day=<day>``,
+    replacing the earlier output of that day and product.
     """
     ctx = JobContext(spark, source_dir)
     pairs = clean_distinct_pairs(scan_day_product(ctx.table(DEVICE_LOCATIONS), day, product),
                                  "cuid", "location_city", "city")
-    export_text(pairs, out_path or ctx.store.location(f"device_city_extract/{product}/{day}"))
+    tagged = pairs.select(F.lit(product).alias("event_product"), F.lit(day).alias("event_day"), "cuid", "city")
+    export_text(tagged, out_path or ctx.store.location("device_city_extract"), ["event_product", "event_day"])
     return pairs
 
 
@@ -45,14 +47,13 @@ def device_city_extract_all_days(spark: SparkSession, source_dir: str, product:
                                  out_path: str | None = None) -> DataFrame:
     """The device-city extract for every day of one product, one text folder per day.
 
-    One plan for all days; the text writer splits the output by
-    ``event_day`` and replaces only the days it writes.
+    One plan for all days; the writer splits the output by ``event_day`` and
+    replaces only the days it writes.
     """
     ctx = JobContext(spark, source_dir)
     pairs = device_cities(ctx.table(DEVICE_LOCATIONS), product)
     path = out_path or ctx.store.location(f"device_city_extract_all_days/{product}")
-    (pairs.select("event_day", F.concat_ws("\t", "cuid", "city").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").text(path))
+    export_text(pairs, path, ["event_day"])
     return pairs.select("event_day", "cuid", "city")
 
 

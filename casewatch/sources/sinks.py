@@ -223,15 +223,20 @@ def with_ds(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("ds", T.StringType(), True)])
 
 
-def export_text(df: DataFrame, path: str, sep: str = "\t", null_text: str = "") -> None:
-    """Write rows as delimited text without a header, replacing earlier output.
-
-    The plain text writer is used because the CSV writer trims spaces and
-    quotes fields. NULLs become ``null_text`` first, since ``concat_ws`` would
-    silently skip them and shift the columns.
+def export_text(df: DataFrame, path: str, partition_cols: list[str], sep: str = "\t", null_text: str = "") -> None:
+    """Write rows as delimited text without a header, one folder per partition value under ``path``.
+
+    Only the folders of the partition values being written are replaced
+    (dynamic partition overwrite): earlier output of the same day is replaced,
+    while other days, and ``path`` itself, stay as they are. The plain text
+    writer is used because the CSV writer trims spaces and quotes fields; NULLs
+    become ``null_text`` first, since ``concat_ws`` would silently skip them
+    and shift the columns.
     """
-    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    fields = [c for c in df.columns if c not in partition_cols]
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in fields])
+    (df.select(*partition_cols, line.alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).text(path))
 
 
 def read_text_export(spark: SparkSession, path: str, columns: list[str], sep: str = "\t") -> DataFrame:

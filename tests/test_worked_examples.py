@@ -18,10 +18,11 @@ def test_device_city_extract(spark, scratch):
     df = devices.device_city_extract(spark, src, out_path=out_path)
     expected = {("d1", "北京"), ("d1", "上海"), ("d2", "Pari"), (" ", "杭州市")}
     assert {tuple(r) for r in df.collect()} == expected
-    lines = {tuple(r.value.split("\t")) for r in spark.read.text(out_path).collect()}
+    day_folder = f"{out_path}/event_product=lbs/event_day=20261010"
+    lines = {tuple(r.value.split("\t")) for r in spark.read.text(day_folder).collect()}
     assert lines == expected
     devices.device_city_extract(spark, src, out_path=out_path)  # re-run replaces, never appends
-    assert spark.read.text(out_path).count() == 4
+    assert spark.read.text(day_folder).count() == 4
 
 
 def _report_row(event_date, app, share, sellers, ds="20261010"):
