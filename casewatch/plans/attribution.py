@@ -229,15 +229,14 @@ def app_pair_shared_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     and reloads cost nothing; each order then pairs only its own few apps. The
     pair counts are aggregated map-side before the shuffle on the app pair.
     """
-    calls = JobContext(spark, source_dir).table(CASE_CALLS)
-    order_apps = (calls.where(F.col("appkey").isNotNull() & F.col("order_id").isNotNull())
-                  .select("order_id", "appkey").distinct())
+    calls = JobContext(spark, source_dir).table(CASE_CALLS).where(
+        F.col("appkey").isNotNull() & F.col("order_id").isNotNull())
+    order_apps = calls.select("order_id", "appkey").distinct()
     app_orders = order_apps.groupBy("appkey").agg(F.count(F.lit(1)).alias("n_orders"))
     a = order_apps.select("order_id", F.col("appkey").alias("app_a"))
     b = order_apps.select("order_id", F.col("appkey").alias("app_b"))
     pairs = a.join(b, "order_id").where(F.col("app_a") < F.col("app_b"))
-    order_sellers = (calls.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
-                     .select("order_id", "seller_id").distinct())
+    order_sellers = calls.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
     shared = pairs.groupBy("app_a", "app_b").agg(F.count(F.lit(1)).alias("shared_orders"))
     sellers = (pairs.join(order_sellers, "order_id")
                .groupBy("app_a", "app_b").agg(F.count_distinct("seller_id").alias("sellers")))
