@@ -3,9 +3,13 @@
 Each job reads a source table as a stream of appended files. Duplicates are
 dropped in Spark's checkpointed state store and every micro-batch writes its
 output idempotently (a replayed batch overwrites what it wrote before), so a
-restart after a stop neither loses nor double-counts rows. The jobs run with
-an ``availableNow`` trigger: everything that has arrived is processed, then
-the query stops; scheduling them repeatedly keeps the outputs current.
+restart after a stop neither loses nor double-counts rows.
+
+By default a job runs with an ``availableNow`` trigger: everything that has
+arrived is processed, then the query stops, so scheduling it keeps the outputs
+current. Given ``processing_time`` (such as ``"1 minute"``), the query keeps
+running in the background under a stable name (see ``spark.streams.active``)
+after it has processed what is already there.
 """
 
 from __future__ import annotations
@@ -31,14 +35,22 @@ PAIR_LOG_SCHEMA = "dst_addr string, owner_id bigint, batch bigint, ds string"
 
 
 def _stream_home(ctx: JobContext, name: str) -> str:
+    return ctx.store.location(f"_streams/{_query_name(ctx, name)}")
+
+
+def _query_name(ctx: JobContext, name: str) -> str:
     tag = hashlib.sha1(ctx.source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return ctx.store.location(f"_streams/{name}_{tag}")
+    return f"{name}_{tag}"
 
 
-def _run_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> None:
-    q = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(sink).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _run(df: DataFrame, checkpoint: str, sink, name: str, processing_time: str | None,
+         output_mode: str = "update") -> None:
+    writer = (df.writeStream.queryName(name).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    if processing_time:
+        writer.trigger(processingTime=processing_time).start().processAllAvailable()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def _batch_log_write(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -58,7 +70,7 @@ def _latest_per_key(spark: SparkSession, folder: str, schema: str, keys: Sequenc
 
 
 def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Streaming upkeep of per-(seller, app) distinct case orders and priors.
 
     The stream drops repeated (seller, app, order) facts in the state store
@@ -74,7 +86,7 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         _batch_log_write(batch, f"{home}/counts", batch_id)
 
-    _run_available(counts, f"{home}/checkpoint", sink)
+    _run(counts, f"{home}/checkpoint", sink, _query_name(ctx, "seller_app_counts"), processing_time)
     current = _latest_per_key(spark, f"{home}/counts", "seller_id bigint, appkey string, app_so_cnt bigint, batch bigint",
                               ["seller_id", "appkey"], ["app_so_cnt"])
     return priors_from_counts(current)
@@ -101,7 +113,7 @@ def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys:
 
 
 def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Streaming upkeep of the daily (address, seller) pair table.
 
     Event IDs and order IDs of each pair are deduplicated in the state store
@@ -125,12 +137,12 @@ def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str |
         upsert_days(TableStore(batch.sparkSession, ctx.store.root), batch, table, schemas.IP_OWNER_PAIRS,
                     ["ds", "src_ip", "owner_id"])
 
-    _run_available(counts, f"{home}/checkpoint", sink)
+    _run(counts, f"{home}/checkpoint", sink, _query_name(ctx, "ip_owner_pairs"), processing_time)
     return ctx.store.read_table(table, schemas.IP_OWNER_PAIRS).select("ds", "src_ip", "owner_id", "events", "orders")
 
 
 def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Continuously maintained count per (day, address) of sellers not reached the day before.
 
     New distinct (day, address, seller) pairs are logged per micro-batch; the
@@ -163,5 +175,5 @@ def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | N
         out = new.select(F.col("dst_addr").alias("src_ip"), "new_owner_cnt", "ds")
         write_days(TableStore(session, ctx.store.root), out, table, schemas.IP_NEW_OWNERS, sorted(present | set(touched)))
 
-    _run_available(pairs, f"{home}/checkpoint", sink, output_mode="append")
+    _run(pairs, f"{home}/checkpoint", sink, _query_name(ctx, "ip_new_owners"), processing_time, output_mode="append")
     return ctx.store.read_table(table, schemas.IP_NEW_OWNERS).select("ds", "src_ip", "new_owner_cnt")

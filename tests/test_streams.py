@@ -62,3 +62,18 @@ def test_seller_counts_stream_and_incremental_state(spark, sf001):
     incremental.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
     inc = incremental.seller_app_prior_incremental(spark, sf001, base_date="20261015", out_root=inc_out)
     assert _same(inc, expected)
+
+
+def test_continuous_mode_keeps_running_and_catches_up(spark, sf001):
+    folder, events, chunks = _split_source(spark, sf001, "order_events", 2)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _append(events, chunks[0], f"{folder}/order_events.parquet")
+    upkeep.ip_owner_pairs_stream(spark, folder, out_root=out, processing_time="1 second")
+    running = [q for q in spark.streams.active if q.name.startswith("ip_owner_pairs_")]
+    assert len(running) == 1
+    _append(events, chunks[1], f"{folder}/order_events.parquet")
+    running[0].processAllAvailable()
+    running[0].stop()
+    pairs = upkeep.ip_owner_pairs_stream(spark, folder, out_root=out)
+    batch = traffic.owner_pairs(traffic.tr.web_order_pulls(read_source(spark, sf001, "order_events")))
+    assert _same(pairs, batch)
