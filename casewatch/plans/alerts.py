@@ -112,6 +112,20 @@ def app_watchlist_newcomers(spark: SparkSession, source_dir: str, bizdate: str =
     return new.select(*al.APP_KEYS, "by_level", "by_growth")
 
 
+def app_watchlist_dropouts(spark: SparkSession, source_dir: str, bizdate: str = BIZDATE,
+                           excluded: Sequence[str] = FIRST_PARTY_APPS) -> DataFrame:
+    """Apps on yesterday's watchlist that are not on today's, with yesterday's
+    rules, so their investigations can be closed or kept open on purpose."""
+    yesterday = shift_day(bizdate, -1)
+    flags = al.watchlist(_snapshots(_report(spark, source_dir), [bizdate, yesterday]))
+    today = flags.where(F.col("ds") == bizdate).select(*al.APP_KEYS)
+    before = flags.where(F.col("ds") == yesterday)
+    gone = before.join(today, al.APP_KEYS, "left_anti")
+    if excluded:
+        gone = gone.where(~F.col("appkey").isin(list(excluded)))
+    return gone.select(*al.APP_KEYS, "by_level", "by_growth")
+
+
 def flagged_app_sellers(spark: SparkSession, source_dir: str, bizdate: str = BIZDATE,
                         excluded: Sequence[str] = FIRST_PARTY_APPS) -> DataFrame:
     """Sellers whose case orders the day's watched apps called on the examined days."""

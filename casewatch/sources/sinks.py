@@ -218,11 +218,6 @@ def df_of_days(spark: SparkSession, days: list[str]) -> DataFrame:
 _LOG_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampType(), True, {"comment": "when the day was written"})])
 
 
-def with_ds(schema: T.StructType) -> T.StructType:
-    """The stored form of an output schema: its columns plus ``ds``."""
-    return T.StructType(list(schema.fields) + [T.StructField("ds", T.StringType(), True)])
-
-
 def export_text(df: DataFrame, path: str, partition_cols: list[str], sep: str = "\t", null_text: str = "") -> None:
     """Write rows as delimited text without a header, one folder per partition value under ``path``.
 
