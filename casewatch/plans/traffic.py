@@ -262,11 +262,19 @@ def owner_pairs(pulls: DataFrame) -> DataFrame:
             .agg(F.count_distinct("event_id").alias("events"), F.count_distinct("order_id").alias("orders")))
 
 
-def ip_owner_pairs_daily(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
-    """Daily distinct (address, seller) pairs of web order pulls, one partition per day."""
+def ip_owner_pairs_daily(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                         days: list[str] | None = None) -> DataFrame:
+    """Daily distinct (address, seller) pairs of web order pulls, one partition per day.
+
+    Each day's pairs depend only on that day's events, so a daily run passes
+    ``days`` (the new load days) and rewrites just those partitions; without
+    it every day present in the events is rebuilt.
+    """
     ctx = _ctx(spark, source_dir, out_root)
-    pairs = owner_pairs(_pulls(ctx))
-    days = sorted(r[0] for r in ctx.table(ORDER_EVENTS).select("ds").distinct().collect())
+    events = ctx.table(ORDER_EVENTS)
+    if days is None:
+        days = sorted(r[0] for r in events.select("ds").distinct().collect())
+    pairs = owner_pairs(_pulls(ctx, days))
     write_days(ctx.store, pairs, PAIRS_TABLE, schemas.IP_OWNER_PAIRS, days)
     stored = ctx.store.read_table(PAIRS_TABLE, schemas.IP_OWNER_PAIRS)
     return stored.select("ds", "src_ip", "owner_id", "events", "orders")
@@ -333,28 +341,20 @@ def ip_owner_reach_approx(spark: SparkSession, source_dir: str, rsd: float = 0.0
         F.approx_count_distinct("owner_id", rsd).cast("double").alias("owners_est"))
 
 
-def order_events_dedup(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
-    """Clean copy of the access events, each event once, written partitioned by load day."""
+def order_events_dedup(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                       days: list[str] | None = None) -> DataFrame:
+    """Clean copy of the access events, each event once, written partitioned by load day.
+
+    Copies of an event are identical rows, load day included, so each load day
+    is deduplicated on its own: a daily run passes ``days`` and rewrites only
+    those partitions; without it every day present is rebuilt. The shuffle is
+    on (day, event ID), which spreads every address, crawlers included.
+    """
     ctx = _ctx(spark, source_dir, out_root)
     events = ctx.table(ORDER_EVENTS)
-    clean = events.dropDuplicates(["event_id"])
-    days = sorted(r[0] for r in events.select("ds").distinct().collect())
+    if days is None:
+        days = sorted(r[0] for r in events.select("ds").distinct().collect())
+    clean = events.where(F.col("ds").isin(days)).dropDuplicates(["ds", "event_id"])
     write_days(ctx.store, clean, EVENTS_CLEAN_TABLE, schemas.ORDER_EVENTS_CLEAN, days)
     stored = ctx.store.read_table(EVENTS_CLEAN_TABLE, schemas.ORDER_EVENTS_CLEAN)
     return stored.select(*[f.name for f in schemas.ORDER_EVENTS_CLEAN.fields], "ds")
-
-
-def ip_report_streaks(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
-                      lookback: int = LOOKBACK_DAYS, minimums: Mapping[str, int] = tr.REPORT_MINIMUMS) -> DataFrame:
-    """For each address and day it is in the traffic report, how many consecutive
-    days it has been in it: persistent crawlers against one-off spikes.
-
-    The report of every day in ``[first, last]`` is one plan (peak window of
-    ``lookback`` days before each day); streaks are islands of consecutive
-    calendar days per address.
-    """
-    from casewatch.operators.alerts import consecutive_streaks
-
-    rows = report_rows(_ctx(spark, source_dir), day_range(first, last), lookback, minimums=minimums)
-    present = rows.select("ds", "src_ip").distinct()
-    return consecutive_streaks(present, ["src_ip"]).select("ds", "src_ip", "streak_days")

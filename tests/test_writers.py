@@ -74,3 +74,14 @@ def test_per_day_text_export_keeps_other_days(spark, scratch):
     devices.device_city_extract_all_days(spark, day2, out_path=out)
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["a\t北京", "b\t上海"]
+
+
+def test_daily_rebuild_of_one_load_day_leaves_the_others(spark, sf001):
+    from casewatch.plans import traffic
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full = traffic.order_events_dedup(spark, sf001, out_root=out)
+    before = {r.ds: r["count"] for r in full.groupBy("ds").count().collect()}
+    again = traffic.order_events_dedup(spark, sf001, out_root=out, days=["20261010"])
+    after = {r.ds: r["count"] for r in again.groupBy("ds").count().collect()}
+    assert after == before
