@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.columns import rounded_units, units_to_double
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
-from casewatch.sources.sinks import TableStore, backfill
+from casewatch.sources.sinks import TableStore, done_days, mark_days_done, write_days
 from casewatch.sources.tables import CASE_CALLS
 
 BASE_DATE = "20261015"
@@ -41,36 +41,77 @@ def null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 # ---------------------------------------------------------------- merged load days
 
 
+def _merge_chunk(store: TableStore, case_calls: DataFrame, chunk: list[str]) -> None:
+    """Merge the calls of the ``chunk`` days: every fact ends up under its earliest merged load day.
+
+    Facts of the chunk already stored under an earlier day stay there; facts
+    stored under a later day move to the chunk day, and the later partitions
+    they leave are rewritten without them. The chunk's own partitions are
+    rebuilt from its calls, so a merge stopped half-way is simply redone.
+    """
+    keys = ["seller_id", "appkey", "order_id"]
+    rows = case_calls.where(F.col("ds").isin(chunk) & F.col("seller_id").isNotNull())
+    facts = rows.groupBy(*keys).agg(F.min("ds").alias("ds"))
+    older = (store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
+             .where(~F.col("ds").isin(chunk)).select(*keys, F.col("ds").alias("old_ds")))
+    cond = None
+    for k in keys:
+        c = facts[k].eqNullSafe(older[k])
+        cond = c if cond is None else cond & c
+    joined = facts.join(older, cond, "left").select(*[facts[k] for k in keys], facts["ds"], older["old_ds"])
+    inserts = joined.where(F.col("old_ds").isNull() | (F.col("old_ds") > F.col("ds"))).select(*keys, "ds")
+    moved = joined.where(F.col("old_ds") > F.col("ds")).select(*keys, F.col("old_ds").alias("ds")).persist()
+    try:
+        left_days = sorted(r[0] for r in moved.select("ds").distinct().collect())
+        if left_days:
+            remaining = null_safe_anti(
+                store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE).where(F.col("ds").isin(left_days)),
+                moved, keys + ["ds"])
+            # The days being left are rewritten from their own files, so cut the lineage first.
+            merged = inserts.unionByName(remaining.select(*keys, "ds")).checkpoint()
+        else:
+            merged = inserts
+        write_days(store, merged, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, sorted(set(chunk) | set(left_days)))
+    finally:
+        moved.unpersist()
+
+
 def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], chunk_days: int = 16) -> None:
-    """Merge the calls of ``days`` into the (seller, app, order) state.
+    """Merge the calls of ``days`` into the (seller, app, order) state, resumably.
 
-    A fact is stored once, under the first merged day that brought it, so
-    merging a day twice, or days out of order, leaves the same set of facts.
-    Merged days are recorded; a merge stopped part-way is finished by the
-    next call, which skips the recorded days.
+    Each fact is stored once, under the earliest load day merged so far that
+    holds it, so merging a day twice, or days out of order, leaves the same
+    state as merging them in order. Merged days are recorded; a merge stopped
+    part-way is finished by the next call, which skips the recorded days.
     """
-    def new_facts(chunk: list[str]) -> DataFrame:
-        rows = case_calls.where(F.col("ds").isin(chunk) & F.col("seller_id").isNotNull())
-        facts = rows.groupBy("seller_id", "appkey", "order_id").agg(F.min("ds").alias("ds"))
-        known = (store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
-                 .where(~F.col("ds").isin(chunk)).select("seller_id", "appkey", "order_id"))
-        return null_safe_anti(facts, known, ["seller_id", "appkey", "order_id"])
+    done = done_days(store, STATE_TABLE)
+    todo = sorted(d for d in set(days) if d not in done)
+    for i in range(0, len(todo), chunk_days):
+        chunk = todo[i:i + chunk_days]
+        _merge_chunk(store, case_calls, chunk)
+        mark_days_done(store, STATE_TABLE, chunk)
 
-    backfill(store, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, days, new_facts, chunk_days)
 
+def counts_from_state(store: TableStore, base_date: str | None = None) -> DataFrame:
+    """Per-(seller, app) distinct orders and priors from the state, up to ``base_date``.
 
-def counts_from_state(store: TableStore) -> DataFrame:
+    Every fact is stored once under its earliest load day, so the history up
+    to a day is the partitions up to it and a plain count gives the distinct
+    orders: no distinct-count shuffle is needed.
+    """
     state = store.read_table(STATE_TABLE, schemas.SELLER_APP_ORDER_STATE)
-    counts = state.groupBy("seller_id", "appkey").agg(F.count_distinct("order_id").alias("app_so_cnt"))
+    if base_date is not None:
+        state = state.where(F.col("ds") <= F.lit(base_date))
+    counts = state.groupBy("seller_id", "appkey").agg(F.count("order_id").alias("app_so_cnt"))
     return priors_from_counts(counts)
 
 
 def seller_app_prior_incremental(spark: SparkSession, source_dir: str, base_date: str = BASE_DATE,
                                  out_root: str | None = None) -> DataFrame:
     """Merge every load day up to ``base_date`` not merged yet, then return the
-    per-(seller, app) counts and priors from the state."""
+    per-(seller, app) counts and priors of the history up to ``base_date``."""
     ctx = JobContext(spark, source_dir, out_root)
     calls = ctx.table(CASE_CALLS)
     days = sorted(r[0] for r in calls.where(F.col("ds") <= F.lit(base_date)).select("ds").distinct().collect())
     merge_load_days(ctx.store, calls, days)
-    return counts_from_state(ctx.store)
+    return counts_from_state(ctx.store, base_date)

@@ -175,6 +175,17 @@ def write_days(store: TableStore, df: DataFrame, name: str, schema: T.StructType
         store.overwrite_partition(empty, name, schema, d)
 
 
+def done_days(store: TableStore, name: str) -> set[str]:
+    """Days recorded as finished for output ``name``."""
+    return store.partitions(f"{name}__done", _LOG_SCHEMA)
+
+
+def mark_days_done(store: TableStore, name: str, days: list[str]) -> None:
+    """Record ``days`` as finished for output ``name`` (a log table beside it)."""
+    marks = df_of_days(store.spark, days).select(F.current_timestamp().alias("finished_at"), "ds")
+    _insert_days(marks, store.ensure_table(f"{name}__done", _LOG_SCHEMA))
+
+
 def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str],
              compute: Callable[[list[str]], DataFrame], chunk_days: int = 7) -> None:
     """Write ``compute(chunk)`` for consecutive chunks of ``days``, resumably.
@@ -183,15 +194,12 @@ def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str]
     stopped part-way skips the recorded days when started again, and a day
     redone gives the same partition because every chunk overwrites its days.
     """
-    log = f"{name}__done"
-    done = store.partitions(log, _LOG_SCHEMA)
+    done = done_days(store, name)
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
         write_days(store, compute(chunk), name, schema, chunk)
-        marks = df_of_days(store.spark, chunk)
-        write_log = marks.select(F.current_timestamp().alias("finished_at"), "ds")
-        _insert_days(write_log, store.ensure_table(log, _LOG_SCHEMA))
+        mark_days_done(store, name, chunk)
 
 
 def _insert_days(rows: DataFrame, table: str) -> None:

@@ -77,3 +77,20 @@ def test_continuous_mode_keeps_running_and_catches_up(spark, sf001):
     pairs = upkeep.ip_owner_pairs_stream(spark, folder, out_root=out)
     batch = traffic.owner_pairs(traffic.tr.web_order_pulls(read_source(spark, sf001, "order_events")))
     assert _same(pairs, batch)
+
+
+def test_incremental_state_is_exact_for_any_merge_order(spark, sf001):
+    from casewatch.plans.context import JobContext
+
+    calls = read_source(spark, sf001, "case_calls")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = JobContext(spark, sf001, out).store
+    days = sorted(r[0] for r in calls.select("ds").distinct().collect())
+    # Late days first, then a repeat, then the early days: facts must move to their earliest day.
+    incremental.merge_load_days(store, calls, days[20:], chunk_days=9)
+    incremental.merge_load_days(store, calls, days[25:30])
+    incremental.merge_load_days(store, calls, days[:20], chunk_days=7)
+    for base in [days[5], days[22], days[-1]]:
+        hist = calls.where((F.col("ds") <= base) & F.col("seller_id").isNotNull())
+        expected = attr.seller_app_counts(hist).select("seller_id", "appkey", "app_so_cnt", "total_call", "app_prior_prob")
+        assert _same(incremental.counts_from_state(store, base), expected), base
