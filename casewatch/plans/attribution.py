@@ -35,9 +35,24 @@ POSTERIOR_TABLE = "seller_app_posterior"
 # ---------------------------------------------------------------- daily jobs
 
 
-def write_prior(ctx: JobContext, base_date: str, run_date: str) -> None:
-    """Overwrite prior partition ``ds = run_date``, stamped with the day before."""
-    prior = attr.seller_app_prior(ctx.table(CASE_CALLS), base_date, shift_day(run_date, -1))
+def write_prior(ctx: JobContext, base_date: str, run_date: str, history: str = "scan") -> None:
+    """Overwrite prior partition ``ds = run_date``, stamped with the day before.
+
+    ``history="scan"`` counts the calls of every load day up to ``base_date``;
+    ``history="state"`` first merges any load day not merged yet into the fact
+    state and counts the state instead, which never rescans the raw history.
+    Both give the same partition.
+    """
+    calls = ctx.table(CASE_CALLS)
+    if history == "state":
+        from casewatch.plans import incremental
+
+        incremental.merge_load_days(ctx.store, calls, incremental.load_days(calls, base_date))
+        prior = incremental.prior_from_state(ctx.store, base_date, shift_day(run_date, -1))
+    elif history == "scan":
+        prior = attr.seller_app_prior(calls, base_date, shift_day(run_date, -1))
+    else:
+        raise ValueError(f"history must be 'scan' or 'state', got {history!r}")
     ctx.store.overwrite_partition(prior, PRIOR_TABLE, schemas.SELLER_APP_PRIOR, run_date)
 
 
@@ -56,7 +71,7 @@ def read_posterior(ctx: JobContext, bizdate: str) -> DataFrame:
 
 
 def seller_app_prior(spark: SparkSession, source_dir: str, base_date: str = BASE_DATE,
-                     run_date: str | None = BIZDATE, out_root: str | None = None) -> DataFrame:
+                     run_date: str | None = BIZDATE, out_root: str | None = None, history: str = "scan") -> DataFrame:
     """Daily prior job: each app's share of a seller's historical case orders.
 
     History is every call loaded on or before ``base_date``. The partition
@@ -64,20 +79,21 @@ def seller_app_prior(spark: SparkSession, source_dir: str, base_date: str = BASE
     """
     run_date = run_date or today_key()
     ctx = JobContext(spark, source_dir, out_root)
-    write_prior(ctx, base_date, run_date)
+    write_prior(ctx, base_date, run_date, history)
     return read_prior(ctx, run_date)
 
 
 def case_app_bayes_model(spark: SparkSession, source_dir: str, bizdate: str = BIZDATE,
                          base_date: str = BASE_DATE, case_date: str = CASE_DATE,
-                         out_root: str | None = None) -> DataFrame:
+                         out_root: str | None = None, history: str = "scan") -> DataFrame:
     """The daily attribution job: store the prior, then the posterior from it.
 
     Both partitions ``ds = bizdate`` are overwritten, so a run stopped part-way
     is finished by running the day again. Returns the stored posterior.
+    ``history="state"`` takes the prior from the incremental fact state.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    write_prior(ctx, base_date, bizdate)
+    write_prior(ctx, base_date, bizdate, history)
     write_posterior(ctx, bizdate, case_date)
     return read_posterior(ctx, bizdate)
 

@@ -62,6 +62,11 @@ SELLER_APP_ORDER_STATE = schema([
     ("order_id", L, "order the app called, NULL marking a pair with no known order"),
 ])
 
+SELLER_NICK_STATE = schema([
+    ("seller_id", L, "seller"),
+    ("seller_nick", S, "a nickname seen for the seller"),
+])
+
 MERGED_DAYS = schema([
     ("merged_at", T.TimestampType(), "when the day was merged"),
 ])

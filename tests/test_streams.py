@@ -94,3 +94,16 @@ def test_incremental_state_is_exact_for_any_merge_order(spark, sf001):
         hist = calls.where((F.col("ds") <= base) & F.col("seller_id").isNotNull())
         expected = attr.seller_app_counts(hist).select("seller_id", "appkey", "app_so_cnt", "total_call", "app_prior_prob")
         assert _same(incremental.counts_from_state(store, base), expected), base
+
+
+def test_daily_job_from_state_equals_full_scan(spark, sf001):
+    from casewatch.plans import attribution
+
+    scan_out, state_out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for bizdate, base, case in [("20261005", "20261002", "20261003"), ("20261010", "20261007", "20261008")]:
+        a = attribution.case_app_bayes_model(spark, sf001, bizdate, base, case, out_root=scan_out)
+        b = attribution.case_app_bayes_model(spark, sf001, bizdate, base, case, out_root=state_out, history="state")
+        assert _same(a, b), bizdate
+        pa = attribution.seller_app_prior(spark, sf001, base, bizdate, out_root=scan_out)
+        pb = attribution.seller_app_prior(spark, sf001, base, bizdate, out_root=state_out, history="state")
+        assert _same(pa, pb), bizdate
