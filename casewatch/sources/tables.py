@@ -135,7 +135,8 @@ def filter_equalities(df: DataFrame, equalities: dict[str, str]) -> DataFrame:
     return df.where(cond)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -153,6 +154,6 @@ def read_source_stream(spark: SparkSession, source_dir: str, name: str, max_file
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))

@@ -25,7 +25,7 @@ from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.plans.incremental import null_safe_anti, priors_from_counts
 from casewatch.sources.sinks import TableStore, write_days
-from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, read_source_stream
+from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, is_directory, read_source_stream
 
 # Per-batch log of new (day, address, seller) pairs; partition columns typed
 # explicitly so day keys stay text.
@@ -61,12 +61,33 @@ def _batch_log_write(df: DataFrame, folder: str, batch_id: int, partition_by: Se
     w.parquet(f"{folder}/batch={batch_id}")
 
 
-def _latest_per_key(spark: SparkSession, folder: str, schema: str, keys: Sequence[str],
-                    values: Sequence[str]) -> DataFrame:
-    """The newest value per key of a per-batch change log."""
-    log = spark.read.schema(schema).parquet(folder)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+COUNTS_SCHEMA = "seller_id bigint, appkey string, app_so_cnt bigint, bucket int"
+COUNT_BUCKETS = 64
+
+
+def upsert_buckets(spark: SparkSession, folder: str, updates: DataFrame, keys: Sequence[str], schema: str,
+                   buckets: int = COUNT_BUCKETS) -> None:
+    """Upsert rows keyed by ``keys`` into a Parquet table hash-partitioned into ``buckets`` folders.
+
+    Only the buckets the updates touch are rewritten: their current rows minus
+    the updated keys (NULL-safe), plus the updates. The merged buckets are
+    checkpointed first, since they are written over the files they came from.
+    Updates carry absolute values, so replaying a batch gives the same table.
+    """
+    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    keyed = keyed.persist()
+    try:
+        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = keyed
+        if is_directory(spark, folder):
+            current = spark.read.schema(schema).parquet(folder).where(F.col("bucket").isin(touched))
+            merged = null_safe_anti(current, keyed, list(keys)).unionByName(keyed).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(folder))
+    finally:
+        keyed.unpersist()
 
 
 def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
@@ -74,8 +95,9 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     """Streaming upkeep of per-(seller, app) distinct case orders and priors.
 
     The stream drops repeated (seller, app, order) facts in the state store
-    and updates each pair's count; every micro-batch logs the new counts of
-    the pairs it changed. The result takes each pair's latest count.
+    and updates each pair's count; every micro-batch upserts the new counts of
+    the pairs it changed into a table keyed by (seller, app), hash-bucketed so
+    a batch rewrites only the buckets it touches.
     """
     ctx = JobContext(spark, source_dir, out_root)
     home = _stream_home(ctx, "seller_app_counts")
@@ -84,11 +106,10 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     counts = facts.groupBy("seller_id", "appkey").agg(F.count("order_id").alias("app_so_cnt"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch_log_write(batch, f"{home}/counts", batch_id)
+        upsert_buckets(batch.sparkSession, f"{home}/counts", batch, ["seller_id", "appkey"], COUNTS_SCHEMA)
 
     _run(counts, f"{home}/checkpoint", sink, _query_name(ctx, "seller_app_counts"), processing_time)
-    current = _latest_per_key(spark, f"{home}/counts", "seller_id bigint, appkey string, app_so_cnt bigint, batch bigint",
-                              ["seller_id", "appkey"], ["app_so_cnt"])
+    current = spark.read.schema(COUNTS_SCHEMA).parquet(f"{home}/counts").drop("bucket")
     return priors_from_counts(current)
 
 
