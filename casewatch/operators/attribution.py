@@ -31,6 +31,7 @@ from casewatch.functions.columns import (
     rounded_units,
     units_to_double,
 )
+from casewatch.sources.tables import scan_partition_range
 
 SHARE_SCALE = 5
 SCORE_SCALE = 3
@@ -84,7 +85,7 @@ def distinct_share(df: DataFrame, group: Sequence[str], member: str, item: str,
 
 def history_rows(case_calls: DataFrame, base_date: str) -> DataFrame:
     """Calls loaded on or before ``base_date``: the prior's whole history."""
-    return case_calls.where(F.col("ds") <= F.lit(base_date))
+    return scan_partition_range(case_calls, end=base_date)
 
 
 def case_rows(case_calls: DataFrame, case_date: str) -> DataFrame:
@@ -93,7 +94,7 @@ def case_rows(case_calls: DataFrame, case_date: str) -> DataFrame:
     The creation bound is applied to the raw timestamp so it reaches the scan.
     There is no upper bound, so a later re-run sees more days.
     """
-    return case_calls.where((F.col("ds") >= F.lit(case_date)) & (F.col("gmt_create") >= day_start(case_date)))
+    return scan_partition_range(case_calls, start=case_date).where(F.col("gmt_create") >= day_start(case_date))
 
 
 def seller_app_counts(history: DataFrame) -> DataFrame:
