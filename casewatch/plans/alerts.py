@@ -19,7 +19,7 @@ from casewatch.operators.ranking import top_k_with_ties
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.sources.sinks import backfill
-from casewatch.sources.tables import APP_CASE_REPORT, CASE_CALLS
+from casewatch.sources.tables import APP_CASE_REPORT, CASE_CALLS, scan_partition
 
 BIZDATE = "20261010"
 FIRST_DAY = "20260908"
@@ -37,6 +37,8 @@ def _report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _snapshots(report: DataFrame, days: Sequence[str]) -> DataFrame:
     """Snapshot partitions of the given days (a partition filter on ``ds``)."""
+    if len(days) == 1:
+        return scan_partition(report, days[0])
     return report.where(F.col("ds").isin(list(days)))
 
 

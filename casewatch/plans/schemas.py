@@ -67,10 +67,6 @@ SELLER_NICK_STATE = schema([
     ("seller_nick", S, "a nickname seen for the seller"),
 ])
 
-MERGED_DAYS = schema([
-    ("merged_at", T.TimestampType(), "when the day was merged"),
-])
-
 IP_OWNER_PAIRS = schema([
     ("src_ip", S, "receiving address"),
     ("owner_id", L, "seller"),
@@ -78,11 +74,6 @@ IP_OWNER_PAIRS = schema([
     ("orders", L, "distinct orders of the pair"),
 ])
 
-DEVICE_CITY = schema([
-    ("cuid", S, "device"),
-    ("city", S, "city without its suffix character"),
-])
-
 ORDER_EVENTS_CLEAN = schema([
     ("event_id", L, "event ID"),
     ("event_time", T.TimestampNTZType(), "event time"),
