@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.columns import rounded_units, units_to_double
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
-from casewatch.sources.sinks import TableStore, done_days, mark_days_done, write_days
+from casewatch.sources.sinks import TableStore, cut_lineage, done_days, mark_days_done, write_days
 from casewatch.sources.tables import CASE_CALLS
 
 BASE_DATE = "20261015"
@@ -70,7 +70,7 @@ def _merge_chunk(store: TableStore, rows: DataFrame, table: str, schema, keys: l
             remaining = null_safe_anti(store.read_table(table, schema).where(F.col("ds").isin(left_days)),
                                        moved, keys + ["ds"])
             # The days being left are rewritten from their own files, so cut the lineage first.
-            merged = inserts.unionByName(remaining.select(*keys, "ds")).checkpoint()
+            merged = cut_lineage(inserts.unionByName(remaining.select(*keys, "ds")))
         else:
             merged = inserts
         write_days(store, merged, table, schema, sorted(set(chunk) | set(left_days)))

@@ -73,6 +73,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the cluster's checkpoint folder.
+
+    Used before a result is written over the files it was computed from. The
+    folder comes from the session (``spark.checkpoint.dir``); there is no
+    fallback to a machine-local folder.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def set_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
     """Give a session a checkpoint folder only when it has none (tests, scripts)."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):

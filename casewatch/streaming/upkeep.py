@@ -24,7 +24,7 @@ from casewatch.operators import trends as tr
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.plans.incremental import null_safe_anti, priors_from_counts
-from casewatch.sources.sinks import TableStore, write_days
+from casewatch.sources.sinks import TableStore, cut_lineage, write_days
 from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, is_directory, read_source_stream
 
 # Per-batch log of new (day, address, seller) pairs; partition columns typed
@@ -83,7 +83,7 @@ def upsert_buckets(spark: SparkSession, folder: str, updates: DataFrame, keys: S
         merged = keyed
         if is_directory(spark, folder):
             current = spark.read.schema(schema).parquet(folder).where(F.col("bucket").isin(touched))
-            merged = null_safe_anti(current, keyed, list(keys)).unionByName(keyed).checkpoint()
+            merged = cut_lineage(null_safe_anti(current, keyed, list(keys)).unionByName(keyed))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(folder))
     finally:
@@ -128,7 +128,7 @@ def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys:
         current = store.read_table(name, schema).where(F.col("ds").isin(days))
         cols = [f.name for f in schema.fields if f.name != "ds"] + ["ds"]
         merged = null_safe_anti(current, updates.select(*keys), keys).select(*cols).unionByName(updates.select(*cols))
-        write_days(store, merged.checkpoint(), name, schema, days)
+        write_days(store, cut_lineage(merged), name, schema, days)
     finally:
         updates.unpersist()
 
