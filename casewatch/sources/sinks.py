@@ -167,24 +167,18 @@ class TableStore:
 def write_days(store: TableStore, df: DataFrame, name: str, schema: T.StructType, days: list[str]) -> None:
     """Replace the partitions of ``days`` with the rows of ``df`` (which has ``ds``).
 
-    One dynamic-overwrite insert writes every day that has rows; days of the
+    One dynamic-overwrite write replaces every day that has rows; days of the
     list without rows are then emptied one by one, so a stale earlier result
     never survives. Days outside the list are never touched.
     """
     for d in days:
         parse_day(d)
     wanted = set(days)
-    table = store.ensure_table(name, schema)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "ds"]
     rows = df.where(F.col("ds").isin(sorted(wanted))).select(*cols, F.col("ds").cast("string").alias("ds"))
-    rows = rows.persist()
-    try:
-        present = {r[0] for r in rows.select("ds").distinct().collect()}
-        _insert_days(rows, table)
-    finally:
-        rows.unpersist()
+    written = _insert_days(store, rows, name, schema)
     empty = df.sparkSession.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "ds"]))
-    for d in sorted(wanted - present):
+    for d in sorted(wanted - written):
         store.overwrite_partition(empty, name, schema, d)
 
 
@@ -196,7 +190,7 @@ def done_days(store: TableStore, name: str) -> set[str]:
 def mark_days_done(store: TableStore, name: str, days: list[str]) -> None:
     """Record ``days`` as finished for output ``name`` (a log table beside it)."""
     marks = df_of_days(store.spark, days).select(F.current_timestamp().alias("finished_at"), "ds")
-    _insert_days(marks, store.ensure_table(f"{name}__done", _LOG_SCHEMA))
+    _insert_days(store, marks, f"{name}__done", _LOG_SCHEMA)
 
 
 def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str],
@@ -215,20 +209,27 @@ def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str]
         mark_days_done(store, name, chunk)
 
 
-def _insert_days(rows: DataFrame, table: str) -> None:
-    """Overwrite exactly the ``ds`` partitions present in ``rows``.
+def _insert_days(store: TableStore, rows: DataFrame, name: str, schema: T.StructType) -> set[str]:
+    """Overwrite exactly the ``ds`` partitions present in ``rows`` (the last column).
 
-    The overwrite mode is switched to dynamic for this one statement (and
-    restored after), so partitions without rows in ``rows`` are kept.
+    The rows are written to the table's folder with a dynamic partition
+    overwrite set on this write alone, so partitions without rows are kept and
+    no session setting is changed under concurrent jobs; the written days are
+    then registered with the catalog. Returns the days written.
     """
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    store.ensure_table(name, schema)
+    rows = rows.persist()
     try:
-        rows.write.insertInto(table, overwrite=True)
+        days = sorted(r[0] for r in rows.select("ds").distinct().collect())
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ds").parquet(store.location(name)))
     finally:
-        spark.conf.set(key, before)
+        rows.unpersist()
+    if days:
+        specs = " ".join(f"PARTITION (ds = {_quote(d)})" for d in days)
+        store.spark.sql(f"ALTER TABLE {store.qualified(name)} ADD IF NOT EXISTS {specs}")
+    store.spark.catalog.refreshTable(f"{store.database}.{name}")
+    return set(days)
 
 
 def df_of_days(spark: SparkSession, days: list[str]) -> DataFrame:
