@@ -9,8 +9,9 @@ PARTITION (ds = 'day')``), so
 * an empty result empties that day (a day without alerts is normal), and
 * re-running a day gives the same partition.
 
-A dynamic overwrite would leave a stale day in place when the new result is
-empty, which is why it is not used here.
+Backfills write many days at once with a dynamic partition overwrite, which
+alone would leave a stale day in place when its new result is empty; they
+therefore empty every listed day that got no rows explicitly.
 """
 
 from __future__ import annotations
