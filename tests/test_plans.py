@@ -48,3 +48,13 @@ def test_day_filters_reach_the_scans(plans):
 
 def test_case_calls_scanned_twice_for_the_posterior(plans):
     assert plans["posterior"].count("FileScan parquet") == 2
+
+
+def test_distinct_counts_shuffle_on_the_item_so_hot_keys_spread(plans):
+    # The first exchange of a distinct count hashes group and item together,
+    # so one seller or crawler with a third of the rows still spreads over tasks.
+    assert "hashpartitioning(seller_id#" in plans["posterior"]
+    assert any("hashpartitioning(" in line and "order_id" in line and "seller_id" in line
+               for line in plans["posterior"].splitlines())
+    assert any("hashpartitioning(" in line and "owner_id" in line and "dst_addr" in line
+               for line in plans["traffic"].splitlines())
