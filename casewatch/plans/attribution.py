@@ -19,8 +19,9 @@ from casewatch.functions.columns import (
     units_to_double,
 )
 from casewatch.operators import attribution as attr
-from casewatch.plans import schemas
+from casewatch.plans import incremental, schemas
 from casewatch.plans.context import JobContext
+from casewatch.sources.sinks import backfill
 from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS
 
 # The example run: history up to 20261007, cases from 20261008, run on 20261010.
@@ -45,8 +46,6 @@ def write_prior(ctx: JobContext, base_date: str, run_date: str, history: str = "
     """
     calls = ctx.table(CASE_CALLS)
     if history == "state":
-        from casewatch.plans import incremental
-
         incremental.merge_load_days(ctx.store, calls, incremental.load_days(calls, base_date))
         prior = incremental.prior_from_state(ctx.store, base_date, shift_day(run_date, -1))
     elif history == "scan":
@@ -322,8 +321,6 @@ def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str
     first and the posterior of each day is computed from its stored prior.
     Both tables are the daily job's, and the backfill resumes where it stopped.
     """
-    from casewatch.sources.sinks import backfill
-
     ctx = JobContext(spark, source_dir, out_root)
     calls = ctx.table(CASE_CALLS)
     days = day_range(first, last)
