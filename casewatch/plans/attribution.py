@@ -363,3 +363,28 @@ def seller_posterior_revisions(spark: SparkSession, source_dir: str, first: str
     changed = now.join(before, cond, "inner").where(~now["new_posterior"].eqNullSafe(before["prev_posterior"]))
     return changed.select(F.date_format(F.date_from_unix_date(now["b"]), "yyyyMMdd").alias("ds"),
                           now["event_date"], now["seller_id"], now["appkey"], "prev_posterior", "new_posterior")
+
+
+def case_order_pullers(spark: SparkSession, source_dir: str, case_date: str = CASE_DATE) -> DataFrame:
+    """Per case day and seller: the case orders, how many of them some address
+    also pulled (an access event for the same order and seller), and how many
+    distinct addresses did — links the app attribution to the traffic report.
+
+    Case rows are the attribution's case window. Both sides are first reduced
+    to distinct (order, seller) and (order, seller, address) keys, so repeated
+    calls and redelivered events cost nothing, and the join hashes on the
+    order, which spreads hot sellers and crawler addresses alike.
+    """
+    ctx = JobContext(spark, source_dir)
+    case = (attr.case_rows(ctx.table(CASE_CALLS), case_date)
+            .where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+            .select(day_key("gmt_create").alias("create_date"), "seller_id", "order_id").distinct())
+    pulls = (ctx.table(ORDER_EVENTS).where(F.col("order_id").isNotNull() & F.col("owner_id").isNotNull())
+             .select("order_id", F.col("owner_id").alias("seller_id"), "dst_addr").distinct()
+             .withColumn("_pulled", F.lit(True)))
+    joined = case.join(pulls, ["order_id", "seller_id"], "left")
+    return joined.groupBy("create_date", "seller_id").agg(
+        F.count_distinct("order_id").alias("case_orders"),
+        F.count_distinct(F.when(F.col("_pulled"), F.col("order_id"))).alias("pulled_orders"),
+        F.count_distinct("dst_addr").alias("addresses"),
+    )
