@@ -105,12 +105,19 @@ def watchlist_history(report: DataFrame, flagged: DataFrame, excluded: Sequence[
     return keep
 
 
-def alert_order(df: DataFrame) -> DataFrame:
-    """Event day, share text, then seller count, all descending with NULLs last.
+def alert_order(df: DataFrame, share_as: str = "text") -> DataFrame:
+    """Event day, share, then seller count, all descending with NULLs last.
 
-    The share is ordered as text (``9%`` before ``25%``), as the report does.
+    By default the share is ordered as text (``9%`` before ``25%``), as the
+    stored report is; ``share_as="number"`` orders it by its numeric value.
     """
-    return df.orderBy(F.col("event_date").desc_nulls_last(), F.col("caseo_ratio").desc_nulls_last(),
+    if share_as == "text":
+        share = F.col("caseo_ratio")
+    elif share_as == "number":
+        share = parse_percent("caseo_ratio")
+    else:
+        raise ValueError(f"share_as must be 'text' or 'number', got {share_as!r}")
+    return df.orderBy(F.col("event_date").desc_nulls_last(), share.desc_nulls_last(),
                       F.col("total_seller_day").desc_nulls_last())
 
 

@@ -72,13 +72,14 @@ def alert_rows(report: DataFrame, days: Sequence[str], excluded: Sequence[str] =
 
 def app_alert_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDATE,
                      excluded: Sequence[str] = FIRST_PARTY_APPS, out_root: str | None = None,
-                     **thresholds) -> DataFrame:
-    """Daily alert report job: overwrite partition ``ds = bizdate`` and return it in report order."""
+                     share_order: str = "text", **thresholds) -> DataFrame:
+    """Daily alert report job: overwrite partition ``ds = bizdate`` and return it in report order
+    (the share as text by default, or ``share_order="number"``)."""
     ctx = JobContext(spark, source_dir, out_root)
     rows = alert_rows(ctx.table(APP_CASE_REPORT), [bizdate], excluded, **thresholds)
     ctx.store.overwrite_partition(rows.select(*al.REPORT_COLUMNS), ALERT_TABLE, schemas.APP_ALERTS, bizdate)
     stored = ctx.store.read_partition(ALERT_TABLE, schemas.APP_ALERTS, bizdate).select(*al.REPORT_COLUMNS)
-    return al.alert_order(stored)
+    return al.alert_order(stored, share_order)
 
 
 def app_alert_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,

@@ -44,6 +44,9 @@ def test_app_alert_report_rules_and_order(spark, scratch):
     got = alerts.app_alert_report(spark, src, excluded=["x"], out_root=f"{scratch}/alerts").collect()
     assert [(r.event_date, r.appkey) for r in got] == [
         (nxt, "a"), (nxt, "g"), (nxt, "b"), (nxt, "c"), (base, "g"), (base, "a"), (base, "c"), (base, "b")]
+    numeric = alerts.app_alert_report(spark, src, excluded=["x"], out_root=f"{scratch}/alerts", share_order="number")
+    assert [(r.event_date, r.appkey) for r in numeric.collect()] == [
+        (nxt, "g"), (nxt, "b"), (nxt, "c"), (nxt, "a"), (base, "g"), (base, "a"), (base, "c"), (base, "b")]
     flags = {(r.appkey, r.by_level, r.by_growth) for r in alerts.app_watchlist(spark, src).collect()}
     assert flags == {("a", True, False), ("b", True, False), ("c", False, True), ("g", True, True), ("x", True, False)}
     growth = {r.appkey: r.raise_ratio for r in alerts.app_growth_flags(spark, src).collect()}
