@@ -107,3 +107,18 @@ def test_daily_job_from_state_equals_full_scan(spark, sf001):
         pa = attribution.seller_app_prior(spark, sf001, base, bizdate, out_root=scan_out)
         pb = attribution.seller_app_prior(spark, sf001, base, bizdate, out_root=state_out, history="state")
         assert _same(pa, pb), bizdate
+
+
+def test_late_rows_for_the_day_before_update_new_owner_counts(spark, sf001):
+    events = read_source(spark, sf001, "order_events")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = (F.col("ds") == "20261009") & (F.pmod(F.col("event_id"), F.lit(3)) == 0)
+    events.where(~late).coalesce(1).write.parquet(f"{folder}/order_events.parquet")
+    early = upkeep.ip_new_owners_stream(spark, folder, out_root=out).where(F.col("ds") == "20261010").drop("ds")
+    early_rows = {tuple(r) for r in early.collect()}
+    events.where(late).coalesce(1).write.mode("append").parquet(f"{folder}/order_events.parquet")
+    final = upkeep.ip_new_owners_stream(spark, folder, out_root=out).where(F.col("ds") == "20261010").drop("ds")
+    expected = traffic.ip_new_owners(spark, sf001, bizdate="20261010")
+    assert _same(final, expected)
+    assert {tuple(r) for r in final.collect()} != early_rows  # the late rows removed some new owners
