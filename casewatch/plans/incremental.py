@@ -46,7 +46,8 @@ ORDER_KEYS = ["seller_id", "appkey", "order_id"]
 NICK_KEYS = ["seller_id", "seller_nick"]
 
 
-def _merge_chunk(store: TableStore, rows: DataFrame, table: str, schema, keys: list[str], chunk: list[str]) -> None:
+def _merge_chunk(store: TableStore, rows: DataFrame, table: str, schema, keys: list[str], chunk: list[str],
+                 later_days_stored: bool = True) -> None:
     """Merge the ``chunk`` days' distinct ``keys`` facts: every fact ends up under its earliest merged load day.
 
     Facts of the chunk already stored under an earlier day stay there; facts
@@ -63,6 +64,10 @@ def _merge_chunk(store: TableStore, rows: DataFrame, table: str, schema, keys: l
         cond = c if cond is None else cond & c
     joined = facts.join(older, cond, "left").select(*[facts[k] for k in keys], facts["ds"], older["old_ds"])
     inserts = joined.where(F.col("old_ds").isNull() | (F.col("old_ds") > F.col("ds"))).select(*keys, "ds")
+    if not later_days_stored:
+        # Merging in day order (the daily case): nothing stored can be later than the chunk.
+        write_days(store, inserts, table, schema, chunk)
+        return
     moved = joined.where(F.col("old_ds") > F.col("ds")).select(*keys, F.col("old_ds").alias("ds")).persist()
     try:
         left_days = sorted(r[0] for r in moved.select("ds").distinct().collect())
@@ -93,9 +98,11 @@ def merge_load_days(store: TableStore, case_calls: DataFrame, days: list[str], c
     nick_rows = case_calls.where(F.col("seller_nick").isNotNull())
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
-        _merge_chunk(store, case_calls, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, ORDER_KEYS, chunk)
-        _merge_chunk(store, nick_rows, NICK_TABLE, schemas.SELLER_NICK_STATE, NICK_KEYS, chunk)
+        later = any(d > chunk[0] for d in done)
+        _merge_chunk(store, case_calls, STATE_TABLE, schemas.SELLER_APP_ORDER_STATE, ORDER_KEYS, chunk, later)
+        _merge_chunk(store, nick_rows, NICK_TABLE, schemas.SELLER_NICK_STATE, NICK_KEYS, chunk, later)
         mark_days_done(store, STATE_TABLE, chunk)
+        done |= set(chunk)
 
 
 def _state_counts(store: TableStore, base_date: str | None) -> DataFrame:
