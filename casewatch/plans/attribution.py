@@ -252,15 +252,14 @@ def app_pair_shared_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     b = order_apps.select("order_id", F.col("appkey").alias("app_b"))
     pairs = a.join(b, "order_id").where(F.col("app_a") < F.col("app_b"))
     order_sellers = calls.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
-    shared = pairs.groupBy("app_a", "app_b").agg(F.count(F.lit(1)).alias("shared_orders"))
-    sellers = (pairs.join(order_sellers, "order_id")
-               .groupBy("app_a", "app_b").agg(F.count_distinct("seller_id").alias("sellers")))
+    # One pass over the pairs: both distinct counts come from the same aggregation.
+    per_pair = (pairs.join(order_sellers, "order_id", "left")
+                .groupBy("app_a", "app_b")
+                .agg(F.count_distinct("order_id").alias("shared_orders"), F.count_distinct("seller_id").alias("sellers")))
     na = app_orders.select(F.col("appkey").alias("app_a"), F.col("n_orders").alias("app_a_orders"))
     nb = app_orders.select(F.col("appkey").alias("app_b"), F.col("n_orders").alias("app_b_orders"))
-    return (shared.join(sellers, ["app_a", "app_b"], "left")
-            .join(na, "app_a").join(nb, "app_b")
-            .select("app_a", "app_b", "shared_orders",
-                    F.coalesce("sellers", F.lit(0)).alias("sellers"), "app_a_orders", "app_b_orders"))
+    return (per_pair.join(na, "app_a").join(nb, "app_b")
+            .select("app_a", "app_b", "shared_orders", "sellers", "app_a_orders", "app_b_orders"))
 
 
 def app_seller_reach_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
