@@ -49,10 +49,14 @@ class WordEncoder:
             self._parts.clear()
         split = [None if "<|" in t else t.encode().lower().split() for t in texts]
         known = self._parts
-        new = list({p for parts in split if parts for p in parts if p not in known})
-        for i in range(0, len(new), 4096):
-            some = new[i:i + 4096]
+        new = {p for parts in split if parts for p in parts if p not in known}
+        # A final comma or stop after an ASCII letter or digit is a token run of its own.
+        stems = {p: p[:-1] for p in new if p[-1:] in b".," and p[-2:-1].isalnum()}
+        missing = list((new - stems.keys() | {*stems.values(), b".", b","}) - known.keys())
+        for i in range(0, len(missing), 4096):
+            some = missing[i:i + 4096]
             known.update(zip(some, self._encode([p.decode() for p in some])))
+        known.update((p, known[stem] + known[p[-1:]]) for p, stem in stems.items())
         return [self._encode([t])[0] if parts is None else b"".join(map(known.__getitem__, parts)) for t, parts in zip(texts, split)]
 
 
