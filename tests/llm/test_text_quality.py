@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import functions as F
 
-from casewatch.llm.quality import assess, document_quality, measures
+from casewatch.llm.text_quality import assess, document_quality, measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
