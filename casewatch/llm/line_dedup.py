@@ -223,6 +223,7 @@ class LineIndex:
         """
         found = written(self._frequent_references(), "line-candidates")
         shared = found.groupBy(KEY).agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("last")).where(F.col("docs") >= self.min_docs)
+        shared = written(shared, "shared-lines")  # a join of two stored tables can split the rows of a very common line
         return found.join(shared, KEY).where("doc < last").groupBy("doc", "copy").agg(F.collect_set("line").alias("lines"))
 
     def dedup(self, docs: DataFrame) -> DataFrame:

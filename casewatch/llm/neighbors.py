@@ -163,8 +163,9 @@ class MultiIndex:
 
         rows = queries.select("query_id", F.col("embedding").cast("array<double>").alias("asked"))
         rows = rows.where(F.col("query_id").isNotNull() & usable(F.col("asked"), F.lit(half + books[1].shape[1])))
-        # Each distinct query vector is searched once.
-        visits = rows.select("asked").distinct().mapInPandas(visit, "asked array<double>, reach double, first int, block long")
+        # Each distinct query vector is searched once; the walk is long for its few bytes, so small tables are spread as well.
+        spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visits = rows.select("asked").distinct().repartition(spread, "asked").mapInPandas(visit, "asked array<double>, reach double, first int, block long")
         near = (visits.groupBy("first", "block").cogroup(self.entries.groupBy("first", "block"))
                 .applyInPandas(compare, "asked array<double>, near array<struct<score:double,vec_id:long>>"))
         near = near.groupBy("asked").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k + 1).alias("near"))
