@@ -169,6 +169,20 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return signed.where("node is not null").join(found, "node").select(*alone.columns).union(alone)
 
 
+def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without those that repeat a similar text; the smallest doc_id of each class stays.
+
+    Texts without words all stay.
+    """
+    found = written(join_similar(docs.select("doc_id", "text"), threshold), "similar")
+    first = found.where("class is not null").groupBy("class").agg(F.min(F.struct("doc_id", "copy")).alias("one")).select("one.*")
+    first = first.select(F.col("doc_id").alias("__id"), F.col("copy").alias("__copy"))
+    rows = docs.withColumn("__own", F.xxhash64("doc_id", "text"))
+    with_words = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", "")) > 0
+    kept = rows.where(with_words).join(first, (F.col("__own") == F.col("__copy")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+    return kept.dropDuplicates(["__own", "doc_id"]).select(docs.columns).union(docs.where(~with_words))
+
+
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of similar texts and number of links of every document."""
     return join_similar(corpus_table(spark, source_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id", "n_links")

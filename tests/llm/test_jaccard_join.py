@@ -7,7 +7,7 @@ import numpy as np
 
 from casewatch.llm import jaccard_join
 from casewatch.llm.components import components
-from casewatch.llm.jaccard_join import fewest_matches, join_similar
+from casewatch.llm.jaccard_join import fewest_matches, join_similar, one_of_each
 
 
 def grams(text):
@@ -65,3 +65,10 @@ def test_pruning_keeps_pairs_at_the_threshold():
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), **dict.fromkeys((98, 99, 100), 98)}
+
+
+def test_one_text_of_each_class_stays(spark):
+    rows = corpus()
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, copy int")
+    first = {c for _, c, _ in plain(rows)}
+    assert sorted(r.doc_id for r in one_of_each(docs).collect()) == sorted(first)
