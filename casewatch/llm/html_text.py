@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm.storage import corpus_table
+from casewatch.llm.storage import corpus_table, sampled
 
-#: Marked pages that the weights are learned from, at most.
+#: Marked pages that the weights are learned from, about.
 LABELLED_PAGES = 2000
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -160,5 +160,5 @@ def extract(pages: DataFrame, weights: Weights) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = corpus_table(spark, source_dir, "pages")
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").orderBy(F.xxhash64("page_id"), "html").limit(LABELLED_PAGES)
-    return extract(pages, learn_weights([r[0] for r in marked.collect()]))
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
+    return extract(pages, learn_weights([r.html for r in sampled(marked, "page_id", LABELLED_PAGES).select("html").collect()]))

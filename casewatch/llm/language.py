@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm.storage import corpus_table
+from casewatch.llm.storage import corpus_table, sampled
 
-#: Labelled documents that the network is trained on, at most.
+#: Labelled documents that the network is trained on, about.
 TRAINING_DOCUMENTS = 3000
 HIDDEN = 16
 #: Longer words are read in parts of this many bytes.
@@ -195,7 +195,7 @@ def held_out():
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, from a network trained on three quarters of them."""
     docs = corpus_table(spark, source_dir, "documents")
-    known = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang", "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "text").limit(TRAINING_DOCUMENTS).select("text", "lang").collect()
+    known = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
+    sample = sampled(known, "doc_id", TRAINING_DOCUMENTS).select("text", "lang").collect()
     found = identify(docs, train_tagger([tuple(r) for r in sample]))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm.storage import corpus_table, written
+from casewatch.llm.storage import corpus_table, sampled, written
 
-#: Vectors that the codebooks are fitted on, at most; every vector is indexed.
+#: Vectors that the codebooks are fitted on, about; every vector is indexed.
 FIT_VECTORS = 20_000
 #: Centroids of each half, at most, which bounds the table of cell sizes that goes to every task.
 MOST_CENTROIDS = 1024
@@ -99,7 +99,7 @@ class MultiIndex:
         parts = rows.where(usable(F.col("vector"), F.lit(first[0]))).groupBy("vector", F.pmod(F.xxhash64("vec_id"), F.lit(256)).alias("part"))
         parts = parts.agg(smallest(F.collect_set("vec_id")).alias("ids"))
         distinct = written(parts.groupBy("vector").agg(smallest(F.flatten(F.collect_list("ids"))).alias("ids")), "vectors")
-        points = np.array([r[0] for r in distinct.select("vector").orderBy(F.xxhash64("vector")).limit(FIT_VECTORS).collect()])
+        points = np.array([r[0] for r in sampled(distinct.select("vector"), "vector", FIT_VECTORS).collect()])
         k = int(min(MOST_CENTROIDS, max(1, (distinct.count() / CELL) ** 0.5)))
         books = kmeans(points[:, :half], k), kmeans(points[:, half:], k)
         width = len(books[1])

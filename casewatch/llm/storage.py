@@ -26,6 +26,11 @@ def written(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key(*columns: str) -> list:
-    """Two 64-bit hashes over ``columns``: an identity for rows whose ids repeat or are NULL."""
-    return [F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]) for seed in (1, 2)]
+def sampled(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` of ``rows``, or all if there are fewer; the same ones each time, as a hash of ``key`` decides.
+
+    No task passes on more than its share, however many tasks there are.
+    """
+    share = most / max(rows.count(), most)
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * most)
+

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm.expressions import SPACES, let, words
-from casewatch.llm.storage import corpus_table, written
+from casewatch.llm.storage import corpus_table, sampled, written
 
 #: Hash buckets of the multinomials.
 BUCKETS = 16384
-#: Trusted documents that are counted, at most; the corpus counts cover every document.
+#: Trusted documents that are counted, about; the corpus counts cover every document.
 TRUSTED_DOCUMENTS = 20_000
 #: Words added to a text's length, so that a few words don't decide about a short text.
 LENGTH_PRIOR = 20
@@ -73,8 +73,8 @@ def ratio_weights(measured: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Without trusted documents every weight is 0.
     """
-    some = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    known = F.broadcast(some.withColumn("is_trusted", F.lit(1)))  # at most TRUSTED_DOCUMENTS ids
+    some = sampled(trusted.select("doc_id").distinct(), "doc_id", TRUSTED_DOCUMENTS)
+    known = F.broadcast(some.withColumn("is_trusted", F.lit(1)))  # at most twice TRUSTED_DOCUMENTS ids
     features = measured.join(known, "doc_id", "left").select(F.explode("measures.features").alias("bucket"), "is_trusted")
     counts = features.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("is_trusted").alias("trusted"))
     every = measured.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
