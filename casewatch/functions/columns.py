@@ -98,12 +98,13 @@ def drop_last_char(c: Column | str, n: int = 1) -> Column:
 def parse_percent(c: Column | str) -> Column:
     """The number before the first ``%`` of a share such as ``17.93%``.
 
-    The text is trimmed of spaces and read as ``decimal(18,6)``; NULL, empty,
-    ``N/A`` and other unreadable text give NULL instead of failing the job.
-    Text without a ``%`` is read whole.
+    The text is trimmed of spaces and read as ``decimal(38,18)``; further
+    decimals are cut off, not rounded, so ``19.99…9%`` never reaches 20. NULL,
+    empty, ``N/A`` and other unreadable text give NULL instead of failing the
+    job. Text without a ``%`` is read whole.
     """
-    head = F.split_part(_col(c), F.lit("%"), F.lit(1))
-    return F.trim(head).try_cast("decimal(18,6)")
+    head = F.trim(F.split_part(_col(c), F.lit("%"), F.lit(1)))
+    return F.regexp_replace(head, r"(\.[0-9]{18})[0-9]+\z", "$1").try_cast("decimal(38,18)")
 
 
 def count_from_text(c: Column | str) -> Column:
@@ -113,7 +114,7 @@ def count_from_text(c: Column | str) -> Column:
     and decimals are not numbers.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
 
 
 # ---------------------------------------------------------------- exact ratios

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,13 +85,13 @@ def app_alert_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDAT
 
 def app_alert_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                            excluded: Sequence[str] = FIRST_PARTY_APPS, out_root: str | None = None,
-                           chunk_days: int = 16) -> DataFrame:
-    """Backfill of the alert report, one partition per snapshot day, resumable."""
+                           chunk_days: int = 16, run_id: str | None = None) -> DataFrame:
+    """Backfill of the alert report, one partition per snapshot day; ``run_id`` resumes a stopped run."""
     ctx = JobContext(spark, source_dir, out_root)
     report = ctx.table(APP_CASE_REPORT)
     days = day_range(first, last)
     backfill(ctx.store, ALERT_RANGE_TABLE, schemas.APP_ALERTS, days,
-             lambda chunk: alert_rows(report, chunk, excluded), chunk_days)
+             lambda chunk: alert_rows(report, chunk, excluded), chunk_days, run_id)
     stored = ctx.store.read_table(ALERT_RANGE_TABLE, schemas.APP_ALERTS)
     return stored.where(F.col("ds").between(first, last)).select("ds", *al.REPORT_COLUMNS)
 
@@ -160,7 +161,7 @@ def app_case_report_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.join(latest, cond, "left_semi").distinct().select(*al.REPORT_COLUMNS, "ds")
 
 
-RATIO_TEXT = r"^[0-9]+(\.[0-9]+)?%$"
+RATIO_TEXT = r"^[0-9]+(\.[0-9]+)?%\z"
 
 
 def report_row_problem(report: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def report_row_problem(report: DataFrame) -> DataFrame:
     reason = (F.when(F.col("appkey").isNull() | F.col("title").isNull(), "null_key")
               .when(~F.coalesce(F.col("caseo_ratio").rlike(RATIO_TEXT), F.lit(False)), "bad_ratio")
               .when(a.isNull() | t.isNull() | (t <= 0) | (a > t), "bad_counts")
-              .when(stated * F.lit(100) != expected_units.cast("decimal(38,0)"), "ratio_mismatch"))
+              .when(stated.isNull() | (stated != expected_units.cast("decimal(18,0)") * F.lit(Decimal("0.01"))), "ratio_mismatch"))
     return report.withColumn("reason", reason)
 
 

@@ -262,15 +262,15 @@ def app_pair_shared_orders(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("app_a", "app_b", "shared_orders", "sellers", "app_a_orders", "app_b_orders"))
 
 
-def app_seller_reach_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sellers per (order day, app), by HyperLogLog++.
+def app_seller_reach_approx(spark: SparkSession, source_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct sellers per (order day, app), within 5 %.
 
     The sketch is merged map-side, so a hot app costs one small sketch per task.
     """
     calls = JobContext(spark, source_dir).table(CASE_CALLS)
     return (calls.where(F.col("appkey").isNotNull() & F.col("gmt_create").isNotNull())
             .groupBy(day_key("gmt_create").alias("create_date"), "appkey")
-            .agg(F.approx_count_distinct("seller_id", rsd).cast("double").alias("sellers_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", log_buckets)).cast("double").alias("sellers_est")))
 
 
 def app_title_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,14 +311,14 @@ def _with_ds_from_run_day(df: DataFrame) -> DataFrame:
 
 def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str = RANGE_FIRST,
                                last: str = RANGE_LAST, out_root: str | None = None,
-                               chunk_days: int = 31) -> DataFrame:
+                               chunk_days: int = 31, run_id: str | None = None) -> DataFrame:
     """Backfill of the daily attribution for every run day b in ``[first, last]``.
 
     Run day b uses history ``ds ≤ b − 3`` and case window from ``b − 2``, as
     the daily job would. Each chunk of run days is one plan over the calls
     (no per-day rescans of the history); the prior partitions are written
     first and the posterior of each day is computed from its stored prior.
-    Both tables are the daily job's, and the backfill resumes where it stopped.
+    Both tables are the daily job's; ``run_id`` resumes a stopped run.
     """
     ctx = JobContext(spark, source_dir, out_root)
     calls = ctx.table(CASE_CALLS)
@@ -335,8 +335,8 @@ def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str
         lk = attr.likelihood_by_run_day(calls, chunk[0], chunk[-1], CASE_LAG)
         return _with_ds_from_run_day(attr.posterior_by_run_day(lk, stored))
 
-    backfill(ctx.store, PRIOR_TABLE, schemas.SELLER_APP_PRIOR, days, priors, chunk_days)
-    backfill(ctx.store, POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR, days, posteriors, chunk_days)
+    backfill(ctx.store, PRIOR_TABLE, schemas.SELLER_APP_PRIOR, days, priors, chunk_days, run_id)
+    backfill(ctx.store, POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR, days, posteriors, chunk_days, run_id)
     stored = ctx.store.read_table(POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR)
     return stored.where(F.col("ds").between(first, last)).select(
         "ds", *[f.name for f in schemas.SELLER_APP_POSTERIOR.fields])

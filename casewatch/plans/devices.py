@@ -9,7 +9,7 @@ from casewatch.functions.columns import drop_last_char, non_blank
 from casewatch.operators.cleaning import clean_distinct_pairs
 from casewatch.operators.trends import next_day
 from casewatch.plans.context import JobContext
-from casewatch.sources.sinks import export_text
+from casewatch.sources.sinks import empty_text_partitions, export_text
 from casewatch.sources.tables import DEVICE_LOCATIONS, scan_day_product
 
 DAY = "20261010"
@@ -39,7 +39,9 @@ def device_city_extract(spark: SparkSession, source_dir: str, day: str = DAY, pr
     pairs = clean_distinct_pairs(scan_day_product(ctx.table(DEVICE_LOCATIONS), day, product),
                                  "cuid", "location_city", "city")
     tagged = pairs.select(F.lit(product).alias("event_product"), F.lit(day).alias("event_day"), "cuid", "city")
-    export_text(tagged, out_path or ctx.store.location("device_city_extract"), ["event_product", "event_day"])
+    path = out_path or ctx.store.location("device_city_extract")
+    export_text(tagged, path, ["event_product", "event_day"])
+    empty_text_partitions(tagged, path, ["event_product", "event_day"], spark.createDataFrame([(product, day)], "event_product string, event_day string"))
     return pairs
 
 
@@ -47,13 +49,14 @@ def device_city_extract_all_days(spark: SparkSession, source_dir: str, product:
                                  out_path: str | None = None) -> DataFrame:
     """The device-city extract for every day of one product, one text folder per day.
 
-    One plan for all days; the writer splits the output by ``event_day`` and
-    replaces only the days it writes.
+    One plan for all days; the writer splits the output by ``event_day``. Days
+    of the source that have no such rows any more are emptied.
     """
     ctx = JobContext(spark, source_dir)
     pairs = device_cities(ctx.table(DEVICE_LOCATIONS), product)
     path = out_path or ctx.store.location(f"device_city_extract_all_days/{product}")
     export_text(pairs, path, ["event_day"])
+    empty_text_partitions(pairs, path, ["event_day"], ctx.table(DEVICE_LOCATIONS))
     return pairs.select("event_day", "cuid", "city")
 
 

@@ -93,15 +93,16 @@ def ip_traffic_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDA
 
 def ip_traffic_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                             lookback: int = LOOKBACK_DAYS, out_root: str | None = None,
-                            chunk_days: int = 16) -> DataFrame:
-    """Backfill of the traffic report, one partition per day, resumable.
+                            chunk_days: int = 16, minimums: dict[str, int] | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """Backfill of the traffic report, one partition per day; ``run_id`` resumes a stopped run.
 
     Each chunk of days is one plan: one scan of each source over the chunk
     plus its look-back, not one scan per day.
     """
     ctx = _ctx(spark, source_dir, out_root)
     backfill(ctx.store, REPORT_RANGE_TABLE, schemas.IP_TRAFFIC_REPORT, day_range(first, last),
-             lambda chunk: report_rows(ctx, chunk, lookback), chunk_days)
+             lambda chunk: report_rows(ctx, chunk, lookback, minimums=minimums), chunk_days, run_id)
     stored = ctx.store.read_table(REPORT_RANGE_TABLE, schemas.IP_TRAFFIC_REPORT)
     return stored.where(F.col("ds").between(first, last)).select("ds", *REPORT_COLUMNS)
 
@@ -230,9 +231,9 @@ def series_row_problem(series: DataFrame) -> DataFrame:
     c = F.col("order_id_cnt_uv")
     reason = (F.when(c.isNull(), "null")
               .when(c == "", "empty")
-              .when(c.rlike("^ +[0-9]+ *$") | c.rlike("^ *[0-9]+ +$"), "padded")
-              .when(c.rlike("^0[0-9]+$"), "leading_zero")
-              .when(~c.rlike("^[0-9]+$"), "not_numeric"))
+              .when(c.rlike(r"^ +[0-9]+ *\z") | c.rlike(r"^ *[0-9]+ +\z"), "padded")
+              .when(c.rlike(r"^0[0-9]+\z"), "leading_zero")
+              .when(~c.rlike(r"^[0-9]+\z"), "not_numeric"))
     return series.withColumn("reason", reason)
 
 
@@ -333,12 +334,15 @@ def order_event_channel_profile(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def ip_owner_reach_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sellers per (day, address), by HyperLogLog++ sketches
-    merged map-side, so a crawler address costs one sketch per task."""
+def ip_owner_reach_approx(spark: SparkSession, source_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct sellers per (day, address), within 5 %.
+
+    The sketches list few values exactly and grow to 2^log_buckets buckets
+    only for large groups. They are merged map-side, so a crawler address
+    costs one sketch per task."""
     events = _ctx(spark, source_dir).table(ORDER_EVENTS).where(F.col("dst_addr").isNotNull())
     return events.groupBy("ds", "dst_addr").agg(
-        F.approx_count_distinct("owner_id", rsd).cast("double").alias("owners_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("owner_id", log_buckets)).cast("double").alias("owners_est"))
 
 
 def order_events_dedup(spark: SparkSession, source_dir: str, out_root: str | None = None,

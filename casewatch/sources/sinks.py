@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,19 +195,22 @@ def mark_days_done(store: TableStore, name: str, days: list[str]) -> None:
 
 
 def backfill(store: TableStore, name: str, schema: T.StructType, days: list[str],
-             compute: Callable[[list[str]], DataFrame], chunk_days: int = 7) -> None:
-    """Write ``compute(chunk)`` for consecutive chunks of ``days``, resumably.
+             compute: Callable[[list[str]], DataFrame], chunk_days: int = 7, run_id: str | None = None) -> None:
+    """Write ``compute(chunk)`` for consecutive chunks of ``days``.
 
-    Each finished chunk is recorded in a log table beside the output; a run
-    stopped part-way skips the recorded days when started again, and a day
-    redone gives the same partition because every chunk overwrites its days.
+    Every listed day is computed anew and replaces what is stored. A caller
+    that names its run with ``run_id`` can resume it: the finished days are
+    recorded in a log table of that run, and a call with the same ``run_id``
+    skips them.
     """
-    done = done_days(store, name)
+    log = f"{name}__{hashlib.sha1(run_id.encode()).hexdigest()[:12]}" if run_id else None
+    done = done_days(store, log) if log else set()
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
         write_days(store, compute(chunk), name, schema, chunk)
-        mark_days_done(store, name, chunk)
+        if log:
+            mark_days_done(store, log, chunk)
 
 
 def _insert_days(store: TableStore, rows: DataFrame, name: str, schema: T.StructType) -> set[str]:
@@ -219,13 +222,11 @@ def _insert_days(store: TableStore, rows: DataFrame, name: str, schema: T.Struct
     then registered with the catalog. Returns the days written.
     """
     store.ensure_table(name, schema)
-    rows = rows.persist()
-    try:
-        days = sorted(r[0] for r in rows.select("ds").distinct().collect())
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds").parquet(store.location(name)))
-    finally:
-        rows.unpersist()
+    # The write itself reports its days; each day's rows meet in a few tasks, so that it has few files.
+    seen = Observation()
+    (rows.hint("rebalance", "ds").observe(seen, F.collect_set("ds").alias("days"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(store.location(name)))
+    days = sorted(seen.get["days"])
     if days:
         specs = " ".join(f"PARTITION (ds = {_quote(d)})" for d in days)
         store.spark.sql(f"ALTER TABLE {store.qualified(name)} ADD IF NOT EXISTS {specs}")
@@ -257,6 +258,24 @@ def export_text(df: DataFrame, path: str, partition_cols: list[str], sep: str =
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).text(path))
 
 
+def empty_text_partitions(df: DataFrame, path: str, partition_cols: list[str], covered: DataFrame) -> None:
+    """Empties the exported partitions among ``covered`` that have no rows in ``df``.
+
+    Writing no rows replaces no partition, so an export calls this afterwards
+    with the partitions that it stands for.
+    """
+    spark = df.sparkSession
+    stored = spark.read.option("basePath", path).text(path)
+    if not set(partition_cols) <= set(stored.columns):  # nothing has been exported yet
+        return
+    stale = (stored.select(*[F.col(c).cast("string").alias(c) for c in partition_cols]).distinct()
+             .join(covered.select(*partition_cols).distinct(), partition_cols, "left_semi")
+             .join(df.select(*partition_cols).distinct(), partition_cols, "left_anti").collect())
+    for row in stale:
+        folder = "/".join(f"{c}={row[c]}" for c in partition_cols)
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{path}/{folder}")
+
+
 def read_text_export(spark: SparkSession, path: str, columns: list[str], sep: str = "\t") -> DataFrame:
     """Read back a text export as string columns."""
     parts = F.split(F.col("value"), sep, -1)

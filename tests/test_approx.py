@@ -15,7 +15,7 @@ def _check(est, exact, keys, est_col):
     assert bad.count() == 0, bad.limit(5).collect()
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1", "odd"])
 def test_app_seller_reach_within_five_percent(spark, data_root, sample):
     src = str(data_root / sample)
     calls = read_source(spark, src, "case_calls").where(F.col("appkey").isNotNull() & F.col("gmt_create").isNotNull())
@@ -24,7 +24,7 @@ def test_app_seller_reach_within_five_percent(spark, data_root, sample):
     _check(attribution.app_seller_reach_approx(spark, src), exact, ["create_date", "appkey"], "sellers_est")
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1", "odd"])
 def test_ip_owner_reach_within_five_percent(spark, data_root, sample):
     src = str(data_root / sample)
     events = read_source(spark, src, "order_events").where(F.col("dst_addr").isNotNull())

@@ -50,7 +50,7 @@ def test_text_helpers(spark):
     df = spark.createDataFrame([("杭州市 ", " 17.93%", " 00123 "), ("市", "N/A", "\\N"), ("", "20", ""), (None, None, None)],
                                "c string, r string, v string")
     rows = df.select(drop_last_char("c"), parse_percent("r").cast("string"), count_from_text("v")).collect()
-    assert [tuple(r) for r in rows] == [("杭州市", "17.930000", 123), ("", None, None), ("", "20.000000", None),
+    assert [tuple(r) for r in rows] == [("杭州市", "17.930000000000000000", 123), ("", None, None), ("", "20.000000000000000000", None),
                                         (None, None, None)]
 
 
@@ -58,3 +58,10 @@ def test_day_key_uses_month_not_minute(spark):
     df = spark.createDataFrame([(ts("20260304", 5, 6),)], "t timestamp_ntz")
     assert df.select(day_key("t")).first()[0] == "20260304"
     assert shift_day("20261001", -2) == "20260929"
+
+
+def test_shares_and_counts_are_read_exactly(spark):
+    rows = [("19.9999999%", "12\n"), ("19." + "9" * 40 + "%", "12"), ("99999999999999%", " 007 ")]
+    got = spark.createDataFrame(rows, "r string, v string").select(parse_percent("r").alias("r"), count_from_text("v").alias("v")).collect()
+    assert 19.99 < got[0].r < 20 and 19.99 < got[1].r < 20 and got[2].r == 99999999999999
+    assert [r.v for r in got] == [None, 12, 7]

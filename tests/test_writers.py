@@ -55,9 +55,9 @@ def test_backfill_resumes_and_redoes_nothing(spark):
         return spark.createDataFrame([(d, 1, d) for d in chunk], "k string, v long, ds string")
 
     days = ["20261001", "20261002", "20261003", "20261004", "20261005"]
-    backfill(store, "t", SCHEMA, days[:3], compute, chunk_days=2)
+    backfill(store, "t", SCHEMA, days[:3], compute, chunk_days=2, run_id="a")
     assert calls == [["20261001", "20261002"], ["20261003"]]
-    backfill(store, "t", SCHEMA, days, compute, chunk_days=2)
+    backfill(store, "t", SCHEMA, days, compute, chunk_days=2, run_id="a")
     assert calls[2:] == [["20261004", "20261005"]]
     assert store.read_table("t", SCHEMA).select("ds").distinct().count() == 5
     assert store.read_table("t", SCHEMA).where(F.col("ds") == "20261003").count() == 1
@@ -85,3 +85,24 @@ def test_daily_rebuild_of_one_load_day_leaves_the_others(spark, sf001):
     again = traffic.order_events_dedup(spark, sf001, out_root=out, days=["20261010"])
     after = {r.ds: r["count"] for r in again.groupBy("ds").count().collect()}
     assert after == before
+
+
+def test_text_export_without_rows_leaves_no_old_lines(spark):
+    from casewatch.plans import devices
+    from tests.fixtures import write_sources
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full = write_sources(spark, {"device_locations": [("a", "北京市", "20261001", "lbs"), ("b", "上海市", "20261002", "lbs")]})
+    gone = write_sources(spark, {"device_locations": [(None, "北京市", "20261001", "lbs"), ("b", "上海市", "20261002", "lbs")]})
+    for source in (full, gone):
+        devices.device_city_extract_all_days(spark, source, out_path=f"{out}/all")
+        devices.device_city_extract(spark, source, day="20261001", out_path=f"{out}/one")
+    assert [r.value for r in spark.read.text(f"{out}/all").collect()] == ["b\t上海"]
+    assert spark.read.text(f"{out}/one").count() == 0
+
+
+def test_new_backfill_recomputes_its_days(spark):
+    store = _store(spark)
+    for value in (1, 2):
+        backfill(store, "t", SCHEMA, ["20261001"], lambda chunk, v=value: spark.createDataFrame([("k", v, chunk[0])], "k string, v long, ds string"))
+    assert [r.v for r in store.read_table("t", SCHEMA).collect()] == [2]
