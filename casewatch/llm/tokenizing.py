@@ -32,16 +32,19 @@ class WordEncoder:
     """Ids of a lower-casing tokenizer that drops white space, as little-endian uint32 bytes."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for t in (self._tokenizer, self._plain):
+            t.no_truncation()
+            t.no_padding()
+        self._plain.normalizer = normalizers.Sequence([])  # lower-case ASCII without white space is normal already
         self._parts: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], plain: bool = False) -> list[bytes]:
+        tokenizer = self._plain if plain else self._tokenizer
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. Texts that may hold special tokens are encoded in one piece."""
@@ -49,13 +52,14 @@ class WordEncoder:
             self._parts.clear()
         split = [None if "<|" in t else t.encode().lower().split() for t in texts]
         known = self._parts
-        new = {p for parts in split if parts for p in parts if p not in known}
+        new = set().union(*filter(None, split)).difference(known)
         # A final comma or stop after an ASCII letter or digit is a token run of its own.
         stems = {p: p[:-1] for p in new if p[-1:] in b".," and p[-2:-1].isalnum()}
         missing = list((new - stems.keys() | {*stems.values(), b".", b","}) - known.keys())
-        for i in range(0, len(missing), 4096):
-            some = missing[i:i + 4096]
-            known.update(zip(some, self._encode([p.decode() for p in some])))
+        for plain in (True, False):
+            some = [p for p in missing if p.isascii() == plain]
+            for i in range(0, len(some), 4096):
+                known.update(zip(some[i:i + 4096], self._encode([p.decode() for p in some[i:i + 4096]], plain)))
         known.update((p, known[stem] + known[p[-1:]]) for p, stem in stems.items())
         return [self._encode([t])[0] if parts is None else b"".join(map(known.__getitem__, parts)) for t, parts in zip(texts, split)]
 
