@@ -38,19 +38,17 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
-def _convert(value: str, default):
-    if isinstance(default, (list, tuple)):
+def _convert(value: str, annotation: str):
+    """An option's text as the type its parameter declares, such as ``list[str] | None``."""
+    kind = annotation.split("[")[0].split("|")[0].strip()
+    if kind in ("list", "tuple", "Sequence"):
         return [v for v in value.split(",") if v]
-    if isinstance(default, bool):
-        return value.lower() in ("1", "true", "yes")
-    if isinstance(default, int):
-        return int(value)
-    if isinstance(default, float):
-        return float(value)
-    if isinstance(default, dict):
+    if kind in ("dict", "Mapping"):
         pairs = [kv.split("=", 1) for kv in value.split(",") if kv]
         return {k: (int(v) if v.isdigit() else v) for k, v in pairs}
-    return value
+    if kind == "bool":
+        return value.lower() in ("1", "true", "yes")
+    return {"int": int, "float": float}.get(kind, str)(value)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -71,8 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         key = flag[2:].replace("-", "_")
         if key not in sig.parameters or key in ("spark", "source_dir"):
             parser.error(f"{known.job} takes no option {flag}")
-        default = sig.parameters[key].default
-        kwargs[key] = _convert(next(it), None if default is inspect.Parameter.empty else default)
+        kwargs[key] = _convert(next(it), sig.parameters[key].annotation)
     spark = SparkSession.builder.appName(f"casewatch-{known.job}").getOrCreate()
     df = fn(spark, known.source, **kwargs)
     if known.output:

@@ -258,7 +258,8 @@ def likelihood_by_run_day(case_calls: DataFrame, first: str, last: str, case_lag
     """``daily_likelihood`` of every run day b with case window from b − lag.
 
     A case row belongs to run b when both its load day and its creation day
-    are ≥ b − lag, i.e. ``b ≤ min(load, creation) + lag``.
+    are ≥ b − lag, i.e. ``b ≤ min(load, creation) + lag``. Orders are counted
+    per last valid day first; only these counts are repeated per run day.
     """
     f_n, l_n = _day_int(first), _day_int(last)
     rows = (case_calls.where((F.col("ds") >= F.lit(_day_text(f_n - case_lag)))
@@ -266,9 +267,12 @@ def likelihood_by_run_day(case_calls: DataFrame, first: str, last: str, case_lag
             .withColumn("create_date", day_key("gmt_create"))
             .withColumn("_k", F.least(_day_num(F.col("ds")), F.unix_date(F.to_date("gmt_create")))))
     per_order = rows.groupBy("create_date", "seller_id", "appkey", "order_id").agg(F.max("_k").alias("_k"))
-    runs = per_order.select("create_date", "seller_id", "appkey", "order_id",
-                            F.explode(_run_days(F.lit(f_n), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
-    counted = runs.groupBy("b", "create_date", "seller_id", "appkey").agg(F.count("order_id").alias("app_order_cnt"))
+    later = Window.partitionBy("create_date", "seller_id", "appkey").orderBy(F.col("_k").desc())
+    steps = (per_order.groupBy("create_date", "seller_id", "appkey", "_k").agg(F.count("order_id").alias("_c"))
+             .withColumn("app_order_cnt", F.sum("_c").over(later.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_before", F.coalesce(F.lead("_k").over(later), F.lit(f_n - case_lag - 1))))
+    counted = steps.select("create_date", "seller_id", "appkey", "app_order_cnt",
+                           F.explode(_run_days(F.col("_before") + F.lit(case_lag + 1), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
     nick_rows = (rows.where(F.col("seller_nick").isNotNull()).groupBy("create_date", "seller_id", "seller_nick")
                  .agg(F.max("_k").alias("_k")))
     nicks = (nick_rows.select("create_date", "seller_id", "seller_nick",

@@ -73,11 +73,13 @@ def alert_rows(report: DataFrame, days: Sequence[str], excluded: Sequence[str] =
 
 def app_alert_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDATE,
                      excluded: Sequence[str] = FIRST_PARTY_APPS, out_root: str | None = None,
-                     share_order: str = "text", **thresholds) -> DataFrame:
+                     share_order: str = "text", min_sellers: int = 100, min_share: float = 20,
+                     floor: float = 15, min_growth: float = 0.2) -> DataFrame:
     """Daily alert report job: overwrite partition ``ds = bizdate`` and return it in report order
     (the share as text by default, or ``share_order="number"``)."""
     ctx = JobContext(spark, source_dir, out_root)
-    rows = alert_rows(ctx.table(APP_CASE_REPORT), [bizdate], excluded, **thresholds)
+    rows = alert_rows(ctx.table(APP_CASE_REPORT), [bizdate], excluded,
+                      min_sellers=min_sellers, min_share=min_share, floor=floor, min_growth=min_growth)
     ctx.store.overwrite_partition(rows.select(*al.REPORT_COLUMNS), ALERT_TABLE, schemas.APP_ALERTS, bizdate)
     stored = ctx.store.read_partition(ALERT_TABLE, schemas.APP_ALERTS, bizdate).select(*al.REPORT_COLUMNS)
     return al.alert_order(stored, share_order)
@@ -85,13 +87,15 @@ def app_alert_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDAT
 
 def app_alert_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                            excluded: Sequence[str] = FIRST_PARTY_APPS, out_root: str | None = None,
-                           chunk_days: int = 16, run_id: str | None = None) -> DataFrame:
+                           chunk_days: int = 16, run_id: str | None = None, min_sellers: int = 100,
+                           min_share: float = 20, floor: float = 15, min_growth: float = 0.2) -> DataFrame:
     """Backfill of the alert report, one partition per snapshot day; ``run_id`` resumes a stopped run."""
+    rules = {"min_sellers": min_sellers, "min_share": min_share, "floor": floor, "min_growth": min_growth}
     ctx = JobContext(spark, source_dir, out_root)
     report = ctx.table(APP_CASE_REPORT)
     days = day_range(first, last)
     backfill(ctx.store, ALERT_RANGE_TABLE, schemas.APP_ALERTS, days,
-             lambda chunk: alert_rows(report, chunk, excluded), chunk_days, run_id)
+             lambda chunk: alert_rows(report, chunk, excluded, **rules), chunk_days, run_id)
     stored = ctx.store.read_table(ALERT_RANGE_TABLE, schemas.APP_ALERTS)
     return stored.where(F.col("ds").between(first, last)).select("ds", *al.REPORT_COLUMNS)
 
@@ -181,7 +185,7 @@ def app_case_report_validation(spark: SparkSession, source_dir: str, out_root: s
     """Quarantined report rows with the first reason that applies.
 
     With ``write``, clean and quarantined rows also go to separate tables
-    (``app_case_report_clean`` and ``app_case_report_quarantine``).
+    (below ``app_case_report_checked``).
     """
     ctx = JobContext(spark, source_dir, out_root)
     checked = report_row_problem(ctx.table(APP_CASE_REPORT))

@@ -10,20 +10,16 @@ from casewatch.sources.tables import SOURCE_DAY_COLUMN, read_source
 
 
 def write_split(ctx: JobContext, checked: DataFrame, name: str) -> DataFrame:
-    """Write clean rows (``reason`` NULL) and quarantined rows to separate outputs.
+    """Write clean rows (``reason`` NULL) and quarantined rows to separate folders in one pass.
 
-    Both outputs are replaced as a whole, since the check covers every row.
-    Returns the quarantined rows as read back.
+    They are ``quarantined=false`` and ``quarantined=true`` below
+    ``<name>_checked``. Both are replaced as a whole, since the check covers
+    every row. Returns the quarantined rows as read back.
     """
-    checked = checked.persist()
-    try:
-        clean_path = ctx.store.location(f"{name}_clean")
-        quarantine_path = ctx.store.location(f"{name}_quarantine")
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return ctx.spark.read.parquet(quarantine_path)
+    path = ctx.store.location(f"{name}_checked")
+    split = checked.withColumn("quarantined", F.col("reason").isNotNull())
+    split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("quarantined").parquet(path)
+    return ctx.spark.read.schema(split.schema).parquet(path).where("quarantined").drop("quarantined")
 
 
 def source_partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,11 +16,9 @@ therefore empty every listed day that got no rows explicitly.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import uuid
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,29 +35,20 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@functools.cache
-def code_fingerprint() -> str:
-    """A short hash of this library's source files."""
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parents[1]
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(path.relative_to(package).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:8]
+#: Raised when stored state (incremental counts, streams, resumed runs) changes its layout or meaning.
+STATE_VERSION = 2
 
 
 def default_output_root(spark: SparkSession, source_dir: str) -> str:
     """Where jobs write when the caller names no output root.
 
     Under the session's warehouse directory, one folder per source location
-    and library version, so outputs built from different inputs never
-    overwrite one another, and a resumed backfill or stream never mixes in
-    days or state written by other code. Production runs pass ``out_root``.
+    and state version, so outputs built from different inputs never
+    overwrite one another, and no run goes on from state of another layout. Production runs pass ``out_root``.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse}/casewatch_{tag}_{code_fingerprint()}"
+    return f"{warehouse}/casewatch_{tag}_v{STATE_VERSION}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -146,8 +146,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def read_source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one source table as a stream of appended files.
 
-    A table kept as a folder of Parquet files is streamed from that folder;
-    a table kept as one file is streamed from its parent folder with a file
+    A table kept as a folder of Parquet files is streamed from that folder, partitioned
+    by day or not; a table kept as one file is streamed from its parent folder with a file
     name filter, so new files of other tables are never picked up.
     """
     path = source_path(source_dir, name)
@@ -155,5 +155,5 @@ def read_source_stream(spark: SparkSession, source_dir: str, name: str, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
-        return reader.option("recursiveFileLookup", "true").parquet(path)
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))

@@ -16,3 +16,11 @@ def test_runs_a_daily_job_with_options(spark, sf001):
                      "--out-root", out + "/store", "--output", rows])
     assert code == 0
     assert spark.read.parquet(rows).count() > 0
+
+
+def test_options_take_the_type_their_parameter_declares():
+    assert cli._convert("20261010,20261011", "list[str] | None") == ["20261010", "20261011"]
+    assert cli._convert("owner_id_cnt=5", "Mapping[str, int] | None") == {"owner_id_cnt": 5}
+    assert cli._convert("20261010", "str | None") == "20261010"
+    assert cli._convert("30", "float") == 30.0
+    assert cli._convert("7", "int | None") == 7

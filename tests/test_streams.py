@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from casewatch.operators import attribution as attr
 from casewatch.plans import incremental, traffic
 from casewatch.streaming import upkeep
-from casewatch.sources.tables import read_source
+from casewatch.sources.tables import read_source, read_source_stream
 
 
 def _same(a, b):
@@ -122,3 +122,14 @@ def test_late_rows_for_the_day_before_update_new_owner_counts(spark, sf001):
     expected = traffic.ip_new_owners(spark, sf001, bizdate="20261010")
     assert _same(final, expected)
     assert {tuple(r) for r in final.collect()} != early_rows  # the late rows removed some new owners
+
+
+def test_a_source_partitioned_by_day_keeps_its_days_in_a_stream(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = read_source(spark, sf0001, "order_events")
+    events.write.partitionBy("ds").parquet(f"{folder}/order_events.parquet")
+    stream = read_source_stream(spark, folder, "order_events").select(events.columns)
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/state")
+             .trigger(availableNow=True).start(f"{folder}/out"))
+    query.awaitTermination()
+    assert _same(spark.read.schema(events.schema).parquet(f"{folder}/out"), events.where("ds is not null"))
