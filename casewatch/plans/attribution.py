@@ -14,6 +14,7 @@ from casewatch.functions.columns import (
     day_key,
     day_range,
     day_start,
+    rounded_units,
     shift_day,
     today_key,
     units_to_double,
@@ -285,15 +286,25 @@ def app_title_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- order events
 
 
+#: Tasks that one seller's addresses are spread over at most.
+SELLER_PARTS = 32
+
+
 def seller_ip_order_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each receiving address's share of a seller's pulled orders (5 places)."""
+    """Each receiving address's share of a seller's pulled orders (5 places).
+
+    A seller can have any number of addresses, so its total is joined back to
+    ``SELLER_PARTS`` parts of them instead of passing them all through one window.
+    """
     events = JobContext(spark, source_dir).table(ORDER_EVENTS)
     rows = events.where((F.col("type") == "order_id") & F.col("owner_id").isNotNull()
                         & F.col("dst_addr").isNotNull() & F.col("order_id").isNotNull())
-    shares = attr.distinct_share(rows, ["owner_id"], "dst_addr", "order_id",
-                                 count_col="order_cnt", total_col="owner_total", share_col="ip_share")
-    return shares.select("owner_id", "dst_addr", "order_cnt", "owner_total", "ip_share")
-
+    counted = rows.groupBy("owner_id", "dst_addr").agg(F.count_distinct("order_id").alias("order_cnt"))
+    totals = (counted.groupBy("owner_id").agg(F.sum("order_cnt").alias("owner_total"))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SELLER_PARTS - 1)))))
+    shares = counted.withColumn("_part", F.pmod(F.hash("dst_addr"), F.lit(SELLER_PARTS))).join(totals, ["owner_id", "_part"])
+    share = units_to_double(rounded_units("order_cnt", "owner_total", attr.SHARE_SCALE), attr.SHARE_SCALE)
+    return shares.select("owner_id", "dst_addr", "order_cnt", "owner_total", share.alias("ip_share"))
 
 
 
