@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     takes a number of rounds that grows with the logarithm of the longest path,
     and the edges never become more.
     """
-    now, before = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"), None
+    now, before = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"), (0, None)
     while (state := tuple(now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())) != before:
         before = state
         both = now.union(now.select("b", "a"))

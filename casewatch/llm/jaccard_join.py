@@ -139,7 +139,7 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("copy"), "text")
     members = members.join(texts, (members.copy == texts.copy) & members.doc_id.eqNullSafe(texts.doc_id)).select("node", "component", "docs", "blocks", "own", "text")
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("node", "component", "docs", "own", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    dealt = dealt.select("node", "component", "docs", "blocks", "own", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").reset_index(drop=True)
@@ -156,10 +156,12 @@ def join_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             links[i] += counts[j]
             links[j] += counts[i]
             root[top(i)] = top(j)
-        return pd.DataFrame({"node": names, "tie": [names[top(i)] for i in range(len(names))], "links": links})
+        return pd.DataFrame({"node": names, "tie": [names[top(i)] for i in range(len(names))], "links": links, "blocks": rows.blocks})
 
-    judged = written(dealt.groupBy("component", "low", "high").applyInPandas(judge, "node long, tie long, links long"), "links")
-    classes = components(judged.select(F.col("node").alias("a"), F.col("tie").alias("b"))).withColumnRenamed("component", "class")
+    judged = written(dealt.groupBy("component", "low", "high").applyInPandas(judge, "node long, tie long, links long, blocks int"), "links")
+    # Ties of a group that one task saw whole are its classes; those of other groups are joined across their blocks.
+    across = components(judged.where("blocks > 1").select(F.col("node").alias("a"), F.col("tie").alias("b")))
+    classes = judged.where("blocks = 1").select("node", F.col("tie").alias("class")).union(across)
     links = judged.groupBy("node").agg(F.sum("links").alias("links"))
     found = nodes.select("node", "docs", "doc_id").join(links, "node", "left").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     found = written(found, "classes")
