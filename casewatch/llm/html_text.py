@@ -4,6 +4,8 @@ Each word of a page scores a little above zero and each tag below it, more so
 the rarer the tag is inside main text. One linear scan finds the contiguous
 stretch with the highest sum. The weights come from pages that mark their main
 text with an ``article`` or ``main`` element; other pages need no such mark.
+Menus, comments and the like are left out by name, unless they turn out to wrap
+the main text.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +30,57 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|["'][^>]*\Z|\Z)|([^<]+|<)""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Elements that are never part of the main text.
+#: Elements that lie beside the main text.
 ASIDE = frozenset("head nav header footer aside form button select menu dialog".split())
-#: Words in an element's class, id or role that say the same of it.
+#: Words in an element's class, id or role that say the same of it. Such elements, and forms, can also wrap a whole page.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored
     subscribe toolbar""".split())
 MARKED = ("article", "main")
+#: A page is read without its wrappers if what lies outside them scores less than this share of what they hold.
+OUTSIDE_SHARE = 0.25
 #: Elements within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
 
 @dataclass
 class Page:
-    """Tokens of a page: tag names ("" for text), texts, and whether a token lies in an element beside the main text."""
+    """Tokens of a page: tag names ("" for text), texts, their numbers of words, and whether a token lies in an element beside the main text.
+
+    ``beside`` has these elements in order: first and last token, and whether the element can be a wrapper.
+    """
 
     tags: list[str] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
+    words: list[int] = field(default_factory=list)
     aside: list[bool] = field(default_factory=list)
     marked: list[tuple[int, int]] = field(default_factory=list)
+    beside: list[tuple[int, int, bool]] = field(default_factory=list)
+
+    def without(self, start: int, end: int) -> Page:
+        """The page with the possible wrappers around a stretch taken as plain elements."""
+        beside = [b for b in self.beside if not (b[2] and b[0] <= start and end <= b[1])]
+        return self if len(beside) == len(self.beside) else replace(self, beside=beside, aside=covered(beside, len(self.tags)))
+
+    def marked_outside(self) -> list[tuple[int, int]]:
+        """Marked elements with words that lie in no aside."""
+        sums = [0, *accumulate(0 if aside else n for n, aside in zip(self.words, self.aside))]
+        return [(start, end) for start, end in self.marked if sums[end] > sums[start]]
+
+
+def covered(beside: list[tuple[int, int, bool]], n: int) -> list[bool]:
+    """Which of ``n`` tokens lie in one of the elements."""
+    aside, last = [False] * n, 0
+    for start, end, _ in beside:
+        for i in range(max(start, last), end + 1):
+            aside[i] = True
+        last = max(last, end + 1)
+    return aside
 
 
 def parse(source: str | None) -> Page:
     """Splits a page; comments, scripts and the like are left out, unfinished tags at its end too."""
-    page, opened, beside = Page(), {}, []
+    page, opened = Page(), {}
     for raw, close, name, attributes, text in _TOKEN.findall(source or ""):
         if text:
             page.tags.append("")
@@ -63,21 +93,48 @@ def parse(source: str | None) -> Page:
                 if opened.get(name):
                     start, is_aside = opened[name].pop()
                     if is_aside:
-                        beside.append((start, at))
+                        page.beside.append((start, at, name == "form" or name not in ASIDE))
                     elif name in MARKED:
                         page.marked.append((start, at))
             elif name not in INLINE or name in ("a", "span"):
                 words = {w for m in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if attributes else ()
                 opened.setdefault(name, []).append((at, name in ASIDE or bool(words and name not in ("html", "body", *MARKED) and ASIDE_WORDS & words)))
-    page.aside = [False] * len(page.tags)
-    last = 0
-    for start, end in sorted(beside):
-        for i in range(max(start, last), end + 1):
-            page.aside[i] = True
-        last = max(last, end + 1)
+    page.beside.sort()
+    page.words = [len(text.split()) for text in page.texts]
+    page.aside = covered(page.beside, len(page.tags))
+    if page.marked and not page.marked_outside():
+        # An article without the page's heading can be a comment or a teaser.
+        headings = [0, *accumulate(tag == "h1" for tag in page.tags)]
+        sure = [m for m in page.marked if page.tags[m[0]] == "main" or headings[m[1]] > headings[m[0]]]
+        return page.without(*min(sure)) if sure else page
     return page
 
 
+def unwrapped(page: Page) -> Page:
+    """The page without the wrappers of its largest text, if more words lie directly in one wrapper than outside all asides.
+
+    Nothing is a wrapper beside a marked element that has words of its own.
+    """
+    if not any(b[2] for b in page.beside):
+        return page
+    held, around, coming = Counter(), [], 0
+    for i, n in enumerate(page.words):
+        while coming < len(page.beside) and page.beside[coming][0] == i:
+            while around and around[-1][1] < i:
+                around.pop()
+            start, end, wraps = page.beside[coming]
+            around.append((start, end, wraps and (not around or around[-1][2])))
+            coming += 1
+        while around and around[-1][1] < i:
+            around.pop()
+        if n and (not around or around[-1][2]):
+            held[around[-1] if around else None] += n
+    largest = max(held, key=held.get, default=None)
+    if largest is None or held[largest] <= held[None] or any(not start < largest[0] < end for start, end in page.marked_outside()):
+        return page
+    return page.without(*largest[:2])
+
+
 @dataclass(frozen=True)
 class Weights:
     """Score of a word, and (negative) scores of tags by name."""
@@ -88,7 +145,7 @@ class Weights:
 
     def scores(self, page: Page) -> list[float]:
         """Scores of the tokens; what lies beside the main text neither adds nor parts."""
-        return [0.0 if aside else self.tags.get(tag, self.other) if tag else self.word * len(text.split()) for tag, text, aside in zip(page.tags, page.texts, page.aside)]
+        return [0.0 if aside else self.tags.get(tag, self.other) if tag else self.word * words for tag, words, aside in zip(page.tags, page.words, page.aside)]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -119,7 +176,14 @@ def render(page: Page, start: int, end: int) -> str:
 def main_text(source: str | None, weights: Weights) -> str:
     """The main text of a page; empty for NULL, empty and wordless pages."""
     page = parse(source)
-    return render(page, *best_stretch(weights.scores(page)))
+    scores = weights.scores(page)
+    start, end = best_stretch(scores)
+    if (inner := unwrapped(page)) is not page:
+        inner_scores = weights.scores(inner)
+        a, b = best_stretch(inner_scores)
+        if sum(scores[start:end]) < OUTSIDE_SHARE * sum(inner_scores[a:b]):
+            page, start, end = inner, a, b
+    return render(page, start, end)
 
 
 def learn_weights(sources: list[str]) -> Weights:
@@ -129,7 +193,7 @@ def learn_weights(sources: list[str]) -> Weights:
     never above -0.1. The score of a word is the one that recovers most marked
     texts. Without marked pages the defaults hold.
     """
-    pages = [p for p in map(parse, sources) if len(p.marked) == 1]
+    pages = [p.without(*p.marked[0]) for p in map(parse, sources) if len(p.marked) == 1]
     if not pages:
         return Weights()
     inside, outside = Counter(), Counter()

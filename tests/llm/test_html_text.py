@@ -27,6 +27,25 @@ def test_weights_from_marked_pages_work_on_others():
     assert weights.word > 0 > max(weights.tags.values())
 
 
+def test_wrappers_named_like_asides_keep_their_text():
+    weights = learn_weights([PAGE.format("article")] * 20)
+    for wrapper in ("form", 'div class="layout has-sidebar"', 'div class="post comments-open"', 'div id="share"'):
+        for name in ("article", "main", "div"):
+            page, end = PAGE.format(name), wrapper.split()[0]
+            whole = page.replace('class="has-sidebar">', f"><{wrapper}>").replace("</body>", f"</{end}></body>")
+            inner = page.replace(f"<{name}><h1>", f"<{wrapper}><{name}><h1>").replace(f"</{name}><footer>", f"</{name}></{end}><footer>")
+            both = inner.replace('class="has-sidebar">', "><form>").replace("</body>", "</form></body>")
+            assert [main_text(x, weights) for x in (whole, inner, both)] == [TEXT] * 3, (wrapper, name)
+
+
+def test_long_asides_stay_out():
+    weights = learn_weights([PAGE.format("article")] * 20)
+    for name in ("article", "div"):
+        for aside in ('<div class="cookie-consent"><p>{}</p></div>', '<div class="comments"><article><p>{}</p></article></div>', "<footer><p>{}</p></footer>"):
+            page = PAGE.format(name).replace("<footer>", aside.format("We store small files on your device. " * 6) + "<footer>")
+            assert main_text(page, weights) == TEXT, (name, aside)
+
+
 def test_odd_pages(spark):
     weights = Weights()
     assert [main_text(x, weights) for x in (None, "", "<p></p>", "plain words", "a < b", "<p>cut off here <a href='x", "<!-- open <p>x")] == [
