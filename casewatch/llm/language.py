@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm.storage import corpus_table, sampled
+from casewatch.llm.storage import corpus_table
 
-#: Labelled documents that the network is trained on, about.
+#: Labelled documents that the network is trained on, about; the languages share them evenly.
 TRAINING_DOCUMENTS = 3000
+#: Documents that each language gets at least, about, or all that it has.
+LEAST_DOCUMENTS = 100
 HIDDEN = 16
 #: Longer words are read in parts of this many bytes.
 PART = 32
@@ -192,10 +194,23 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def training_rows(known: DataFrame) -> DataFrame:
+    """Different texts of every language in ``known`` (text, lang): about as many of each, or all if there are fewer.
+
+    A hash of the text decides, so copies neither crowd out other texts nor add to the rows.
+    """
+    texts = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()
+    if not texts:
+        return known.select("text", "lang")
+    each = max(LEAST_DOCUMENTS, TRAINING_DOCUMENTS // len(texts))
+    below = F.create_map(*[F.lit(x) for r in texts for x in (r.lang, int(min(1.0, each / max(1, r.n)) * (1 << 30)))])
+    return known.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < below[F.col("lang")]).select("text", "lang").distinct()
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, from a network trained on three quarters of them."""
     docs = corpus_table(spark, source_dir, "documents")
     known = docs.where(~held_out() & F.col("lang").isNotNull() & (F.length("text") > 0))
-    sample = sampled(known, "doc_id", TRAINING_DOCUMENTS).select("text", "lang").collect()
-    found = identify(docs, train_tagger([tuple(r) for r in sample]))
+    sample = sorted(tuple(r) for r in training_rows(known).collect())
+    found = identify(docs, train_tagger(sample))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

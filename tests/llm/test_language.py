@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from casewatch.llm.language import ByteTagger, Reader, document_languages, identify, train_tagger
+from pyspark.sql import functions as F
+
+from casewatch.llm.language import TRAINING_DOCUMENTS, ByteTagger, Reader, document_languages, identify, train_tagger, training_rows
 
 
 def test_slopes_equal_differences():
@@ -30,6 +32,21 @@ def test_odd_texts(spark):
     assert train_tagger([]) is None
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, scratch):
+    # Made-up texts: two large languages, one with 1 in 10,000 documents, and one that mostly repeats a text.
+    n = F.col("id")
+    lang = F.when(n % 10_000 == 7, "cs").when(n % 100 == 8, "fi").when(n % 2 == 0, "en").otherwise("de")
+    text = (F.when(lang == "cs", F.concat(F.lit("příliš žluťoučký kůň úpěl "), n)).when(lang == "fi", F.when(n < 5000, F.concat(F.lit("hyvää yötä kaikille "), n)).otherwise("hyvää päivää"))
+            .when(lang == "en", F.concat(F.lit("the cat and the dog "), n)).otherwise(F.concat(F.lit("der Hund und die Katze "), n)))
+    docs = spark.range(300_000).select(n.alias("doc_id"), text.alias("text"), lang.alias("lang"))
+    drawn = {r.lang: r["count"] for r in training_rows(docs).groupBy("lang").count().collect()}
+    assert drawn["cs"] == 30 and drawn["fi"] == 51 and all(600 < drawn[k] < 900 for k in ("en", "de"))
+    assert sum(drawn.values()) < TRAINING_DOCUMENTS
+    docs.write.parquet(f"{scratch}/languages/documents.parquet")
+    found = document_languages(spark, f"{scratch}/languages").join(docs, "doc_id").where("lang = 'cs'").collect()
+    assert {r.lang_pred for r in found} == {"cs"}
+
+
 def test_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     rows = document_languages(spark, sf001).join(docs, "doc_id").where("held_out and lang_pred != 'und'").collect()
