@@ -158,25 +158,28 @@ def percent_text(num: Column | str, den: Column | str) -> Column:
     return F.concat(rounded_units(num, den, 2).cast("string"), F.lit("%"))
 
 
-def decimal_units(value: Column | str, scale: int) -> Column:
-    """A decimal as an integer number of 10^-scale units (exact for scale ≥ its own)."""
-    return (_col(value) * F.lit(10**scale)).cast("decimal(38,0)")
+def decimal_units(value: Column | str, scale: int = 18) -> Column:
+    """A decimal as a whole number of 10^-scale units, exact for values below 10^14; NULL for larger ones."""
+    return (_col(value).try_cast("decimal(32,18)") * F.lit(10**scale)).cast("decimal(38,0)")
 
 
 def rounded_decimal_growth(after: Column | str, before: Column | str, scale: int = 2) -> Column:
-    """``round((after − before) / before, scale)`` for decimals, exactly, as a double.
+    """``round((after − before) / before, scale)`` for decimals, as a double.
 
-    Both sides are scaled to integers first (six fractional digits, the
-    precision ``parse_percent`` reads), so the rounding sees the exact quotient.
+    Both sides are scaled to integers by all 18 decimals that
+    ``parse_percent`` reads, so the rounding sees the exact quotient. Only
+    values of 10^14 and more, which no share reaches, are divided as doubles.
     """
-    a, b = decimal_units(after, 6), decimal_units(before, 6)
+    a, b = decimal_units(after), decimal_units(before)
     diff = a - b
     safe_b = F.when(b != 0, b)
     factor = F.lit(2 * 10**scale).cast("decimal(38,0)")
     q = F.call_function("div", F.abs(diff) * factor + F.abs(safe_b), F.abs(safe_b) * F.lit(2))
     negative = (diff < 0) != (safe_b < 0)
-    units = F.when(negative, -q).otherwise(q)
-    return units_to_double(units, scale)
+    exact = units_to_double(F.when(negative, -q).otherwise(q), scale)
+    large = F.abs(_col(after)) + F.abs(_col(before)) >= F.lit(10**14)
+    divisor = F.when(_col(before) != 0, _col(before).cast("double"))
+    return F.when(large, F.round((_col(after).cast("double") - divisor) / divisor, scale)).otherwise(exact)
 
 
 def sorted_text_array(c: Column | str) -> Column:

@@ -93,7 +93,7 @@ def ip_traffic_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDA
 
 def ip_traffic_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                             lookback: int = LOOKBACK_DAYS, out_root: str | None = None,
-                            chunk_days: int = 16, minimums: dict[str, int] | None = None,
+                            chunk_days: int = 16, minimums: Mapping[str, int] = tr.REPORT_MINIMUMS,
                             run_id: str | None = None) -> DataFrame:
     """Backfill of the traffic report, one partition per day; ``run_id`` resumes a stopped run.
 

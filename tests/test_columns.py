@@ -65,3 +65,9 @@ def test_shares_and_counts_are_read_exactly(spark):
     got = spark.createDataFrame(rows, "r string, v string").select(parse_percent("r").alias("r"), count_from_text("v").alias("v")).collect()
     assert 19.99 < got[0].r < 20 and 19.99 < got[1].r < 20 and got[2].r == 99999999999999
     assert [r.v for r in got] == [None, 12, 7]
+
+
+def test_growth_uses_every_decimal_of_a_share(spark):
+    rows = [("20%", "23.8999999%"), ("20%", "23.9%"), ("0.000000000000000003%", "0.000000000000000004%"), ("0%", "5%"), ("99999999999999999999%", "99999999999999999999%"), (None, "3%")]
+    df = spark.createDataFrame(rows, "b string, a string")
+    assert [r[0] for r in df.select(rounded_decimal_growth(parse_percent("a"), parse_percent("b"))).collect()] == [0.19, 0.2, 0.33, None, 0.0, None]
