@@ -92,16 +92,13 @@ def encode_blocks(docs: DataFrame, tokenizer: str, dictionary: bytes, end_id: in
 
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, raw in zip(some.column("doc_id").to_pylist(), word_encoder(tokenizer).encode(texts)):
-                    ids.append(doc_id)
-                    arrays.append(np.concatenate([np.frombuffer(raw, "<u4"), end]))
-                    held += len(arrays[-1])
-                    if held >= block_tokens:
-                        yield full()
-                        block, before, ids, arrays, held = block + 1, before + held, [], [], 0
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), word_encoder(tokenizer).encode(batch.column("text"))):
+                ids.append(doc_id)
+                arrays.append(np.concatenate([found, end]))
+                held += len(arrays[-1])
+                if held >= block_tokens:
+                    yield full()
+                    block, before, ids, arrays, held = block + 1, before + held, [], [], 0
         if ids:
             yield full()
 
@@ -129,10 +126,10 @@ def read_tokens(blocks: DataFrame, dictionary: bytes) -> DataFrame:
             .select("doc_id", (F.col("start") + F.col("part_start")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def sample_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000) -> bytes:
-    """A dictionary trained on up to ``sample_docs`` encoded documents; only compression depends on it."""
-    texts = [r[0][:20_000] for r in docs.select("text").where("length(text) > 0").limit(sample_docs).collect()]
-    return train_dictionary(np.frombuffer(ids, "<u4").astype("<u2").tobytes() for ids in word_encoder(tokenizer).encode(texts))
+def sample_dictionary(docs: DataFrame, tokenizer: str, sample_docs: int = 1000, sample_chars: int = 20_000) -> bytes:
+    """A dictionary trained on the openings of up to ``sample_docs`` encoded documents; only compression depends on it."""
+    texts = docs.where("length(text) > 0").select(F.substring("text", 1, sample_chars).alias("text")).limit(sample_docs).toArrow().column("text").combine_chunks()
+    return train_dictionary(ids.astype("<u2").tobytes() for ids in word_encoder(tokenizer).encode(texts))
 
 
 def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Fast whole-text encoding with public tokenizers.
 
 A tokenizer that drops white space gives the same ids for a text as for its
-space-separated parts, so each distinct part is encoded once per worker.
+space-separated parts, so each distinct part of a batch is encoded once.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct text parts whose ids a Python worker keeps; the store is emptied when it is full.
 CACHED_PARTS = 1_000_000
@@ -29,39 +32,62 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Ids of a lower-casing tokenizer that drops white space, as little-endian uint32 bytes."""
+    """Ids of a lower-casing BPE tokenizer that drops white space and marks word ends.
+
+    The distinct words of a batch are encoded once, by their ranks with a zero
+    byte as the end mark, and their ids then placed in bulk. Texts with special
+    tokens, control characters that serve as marks here, or characters that
+    Python's Unicode tables don't know yet are left to the tokenizers library.
+    """
+
+    PARTS = r"\x01|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}\x01]+"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        for t in (self._tokenizer, self._plain):
-            t.no_truncation()
-            t.no_padding()
-        self._plain.normalizer = normalizers.Sequence([])  # lower-case ASCII without white space is normal already
-        self._parts: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str], plain: bool = False) -> list[bytes]:
-        tokenizer = self._plain if plain else self._tokenizer
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Texts that may hold special tokens are encoded in one piece."""
-        if len(self._parts) > CACHED_PARTS:
-            self._parts.clear()
-        split = [None if "<|" in t else t.encode().lower().split() for t in texts]
-        known = self._parts
-        new = set().union(*filter(None, split)).difference(known)
-        # A final comma or stop after an ASCII letter or digit is a token run of its own.
-        stems = {p: p[:-1] for p in new if p[-1:] in b".," and p[-2:-1].isalnum()}
-        missing = list((new - stems.keys() | {*stems.values(), b".", b","}) - known.keys())
-        for plain in (True, False):
-            some = [p for p in missing if p.isascii() == plain]
-            for i in range(0, len(some), 4096):
-                known.update(zip(some[i:i + 4096], self._encode([p.decode() for p in some[i:i + 4096]], plain)))
-        known.update((p, known[stem] + known[p[-1:]]) for p, stem in stems.items())
-        return [self._encode([t])[0] if parts is None else b"".join(map(known.__getitem__, parts)) for t, parts in zip(texts, split)]
+        self._library = Tokenizer.from_file(path)
+        self._library.no_truncation()
+        self._library.no_padding()
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"] for t in spec["added_tokens"]}
+        letters = byte_alphabet()
+        ranks = {bytes(letters[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): i
+                 for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._parts = regex.compile(self.PARTS)
+        self._encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self._between = ranks[b"\x01\0"]
+
+    def _distinct(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word; \\x01 is a token of its own and stands between them."""
+        text = unicodedata.normalize("NFC", "\x01".join(words) + "\x01").replace("Σ", "σ").lower()  # lower() has two small forms of Σ
+        ids = self._encoding.encode_to_numpy("\0".join(self._parts.findall(text)) + "\0").astype(np.uint32)
+        marks = np.flatnonzero(ids == self._between)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, marks - np.arange(len(marks))), pa.int32()), pa.array(np.delete(ids, marks)))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a NULL text has none."""
+        texts = pc.fill_null(texts, "")
+        apart = pc.match_substring_regex(texts, r"<\||[\x00\x01]")
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(apart, "", texts)))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        ids = self._distinct(distinct).take(coded.indices)
+        ends = words.offsets.to_numpy()[1:]
+        at = ids.offsets.to_numpy()[ends]
+        found = np.split(ids.flatten().to_numpy(), at[:-1]) if len(at) else []
+
+        library = set(np.flatnonzero(apart.to_numpy(zero_copy_only=False)))
+        unknown = {c for c in set().union(*distinct) if c > "\x7f" and unicodedata.category(c) == "Cn"}
+        if unknown:
+            odd = np.array([not unknown.isdisjoint(w) for w in distinct])
+            library |= set(np.searchsorted(ends, np.flatnonzero(odd[coded.indices.to_numpy()]), side="right"))
+        for i in library:
+            found[i] = np.array(self._library.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
+        return found
 
 
 class ByteEncoder:

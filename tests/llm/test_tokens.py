@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,8 @@ from casewatch.llm.tokenizing import byte_encoder, tokenizer_file, word_encoder
 
 # Texts made up for the test.
 ODD = ["", None, " ", "a", "Thé  cat \n sat.\x1c! x", "x" * 30_000, "İİ K K é", "<|endoftext|> end <|startoftext|>",
-       "don't  stop\n\n\n now \t 12345", "日本語 text 🙂🙂", "same text", "same text", "word " * 5_000]
+       "don't  stop\n\n\n now \t 12345", "日本語 text 🙂🙂", "same text", "same text", "word " * 5_000,
+       "\x00 a\x01b", "ΟΔΟΣ ΟΣ", "<|ENDOFTEXT|>", "\u0558new letter\u088f old", "A\u030a e\u0301 I\u0307", "a\x85b\u3000c"]
 
 
 def expected(name, text):
@@ -26,11 +28,19 @@ def test_encoders_equal_the_library():
     rng = random.Random(7)
     texts = [t or "" for t in ODD] + ["".join(rng.choices("abcdefgh .,'\n\tTÉéß1", k=300)) for _ in range(60)]
     words, blobs = word_encoder(tokenizer_file("word_bpe_49k.json")), byte_encoder(tokenizer_file("byte_bpe_50k.json"))
-    for text, ids in zip(texts, words.encode(texts)):
-        assert ids == expected("word_bpe_49k.json", text).tobytes()
+    for text, ids in zip(texts, words.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == expected("word_bpe_49k.json", text).tolist()
         assert blobs.encode(text).tolist() == expected("byte_bpe_50k.json", text).tolist()
 
 
+def test_words_of_every_character():
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    texts = [f"A{chr(c)}b {chr(c)}" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(texts), 20_000):
+        own = word_encoder(tokenizer_file("word_bpe_49k.json")).encode(pa.array(texts[i:i + 20_000]))
+        assert [e.ids for e in library.encode_batch(texts[i:i + 20_000], add_special_tokens=False)] == [ids.tolist() for ids in own]
+
+
 def test_block_opens_single_documents():
     arrays = [np.arange(n, dtype="<u4") for n in (0, 5, 70_00)]
     block = pack_block(arrays, b"", 2)
