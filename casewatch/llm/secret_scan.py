@@ -27,8 +27,11 @@ WINDOW = 20
 #: (class, its strings, least entropy in bits of some window), the first that matches decides.
 CLASSES = (("digits", r"^[0-9]+$", 3.2), ("hex", r"^[0-9A-Fa-f]+$", 3.3), ("mixed", r"", 3.8))
 #: Long strings that are no secrets: words and numbers, also joined by signs, and UUIDs.
-ALLOWED = (r"^[/+=_-]*([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8})([/+=_-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/+=_-]*$",
+#: The possessive repetition keeps the matcher's stack flat however many parts a string has.
+ALLOWED = (r"^[/+=_-]*+(?:(?:[A-Za-z]?[a-z]++|[A-Z]++|[0-9]{1,8})(?:[/+=_-]++|$))*+$",
            r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
+#: Windows of a string that are judged together; a long string is looked at only up to the first that is random.
+STRETCH = 512
 
 
 def spans_of(text: Column, pattern: str, kind: str, wanted) -> Column:
@@ -53,30 +56,27 @@ def spans_of(text: Column, pattern: str, kind: str, wanted) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing).otherwise(place(found)))
 
 
-def highest_entropy(string: Column) -> Column:
-    """The highest Shannon entropy, in bits, of a WINDOW of characters in an ASCII ``string``.
+def highest_entropy(codes: Column) -> Column:
+    """The highest Shannon entropy, in bits, of WINDOW neighbours among an array of ASCII ``codes``.
 
     With counts c in a window of w characters it is log2(w) - sum(c log2 c) / w.
     """
     weight = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-    code = lambda s, i: F.ascii(F.substring(s, i, 1))
 
-    def slide(s: Column) -> Column:
-        def step(acc: Column, i: Column) -> Column:
-            into, out = code(s, i), F.when(i > WINDOW, code(s, i - WINDOW)).otherwise(-1)
-            counts = F.transform(acc["counts"], lambda c, k: c + (k == into).cast("int") - (k == out).cast("int"))
-            # Only the counts of these two characters change; nothing does if they are the same.
-            gained = F.get(acc["counts"], into)
-            lost = F.get(acc["counts"], out)
-            change = F.when(into == out, 0.0).otherwise(
-                weight(gained + 1) - weight(gained) + F.when(out >= 0, weight(lost - 1) - weight(lost)).otherwise(0.0))
-            total = acc["total"] + change
-            return F.struct(counts.alias("counts"), total.alias("total"), F.when(i >= WINDOW, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"))
+    def step(acc: Column, x: Column) -> Column:
+        into, out = x["into"], x["out"]
+        counts = F.transform(acc["counts"], lambda c, k: c + F.when(k == into, 1).otherwise(0) - F.when(k == out, 1).otherwise(0))
+        # Only the counts of these two characters change; nothing does if they are the same.
+        gained = F.get(acc["counts"], into)
+        lost = F.get(acc["counts"], out)
+        change = F.when(into == out, 0.0).otherwise(
+            weight(gained + 1) - weight(gained) + F.when(out >= 0, weight(lost - 1) - weight(lost)).otherwise(0.0))
+        total = acc["total"] + change
+        return F.struct(counts.alias("counts"), total.alias("total"), F.when(x["full"], F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"))
 
-        start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(s)), start, step, lambda acc: F.log2(F.lit(float(WINDOW))) - acc["least"] / WINDOW)
-
-    return let(string, slide)
+    moves = F.transform(codes, lambda c, i: F.struct(c.alias("into"), F.coalesce(F.get(codes, i - WINDOW), F.lit(-1)).alias("out"), (i >= WINDOW - 1).alias("full")))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+    return F.aggregate(moves, start, step, lambda acc: F.log2(F.lit(float(WINDOW))) - acc["least"] / WINDOW)
 
 
 def looks_random(string: Column) -> Column:
@@ -86,7 +86,13 @@ def looks_random(string: Column) -> Column:
         allowed = allowed | string.rlike(form)
     for _, form, bits in reversed(CLASSES[:-1]):
         least = F.when(string.rlike(form), bits).otherwise(least)
-    return F.when(allowed, False).otherwise(highest_entropy(string) >= least)
+
+    def some_stretch(codes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(codes) - WINDOW + 1, F.lit(1)), F.lit(STRETCH))
+        return F.exists(starts, lambda at: let(F.slice(codes, at, STRETCH + WINDOW - 1), highest_entropy) >= least)
+
+    codes = F.transform(F.split(string, ""), F.ascii)
+    return F.when(allowed, False).otherwise(let(codes, some_stretch))
 
 
 def secrets(text: Column) -> Column:
