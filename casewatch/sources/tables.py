@@ -1,4 +1,4 @@
-"""Readers for the six monitoring source tables.
+"""Readers for the monitoring source tables.
 
 Every source is read with an explicit schema, so a partitioned layout
 (``name.parquet/ds=20261010/...``) keeps ``ds`` as text instead of inferring
@@ -18,6 +18,9 @@ IP_DAILY = "ip_daily"
 IP_SERIES = "ip_series"
 ORDER_EVENTS = "order_events"
 DEVICE_LOCATIONS = "device_locations"
+CASE_ORDERS = "case_orders"
+CASE_FINDINGS = "case_findings"
+DEVICE_FIXES = "device_fixes"
 
 
 def _schema(fields: list[tuple[str, T.DataType, str]]) -> T.StructType:
@@ -81,6 +84,23 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("event_day", S, "day"),
         ("event_product", S, "product that reported the fix"),
     ]),
+    CASE_ORDERS: _schema([
+        ("case_id", L, "investigated security case"),
+        ("order_id", L, "order of the case"),
+        ("ds", S, "day the order was added to the case"),
+    ]),
+    CASE_FINDINGS: _schema([
+        ("case_id", L, "investigated security case"),
+        ("appkey", S, "app found at fault, NULL if no app was"),
+        ("ds", S, "day of the finding"),
+    ]),
+    DEVICE_FIXES: _schema([
+        ("cuid", S, "device ID"),
+        ("location_city", S, "city name"),
+        ("fix_time", TS, "time of the fix"),
+        ("event_product", S, "product that reported the fix"),
+        ("event_day", S, "day of the fix"),
+    ]),
 }
 
 # The day column of each source, for partition profiles and range filters.
