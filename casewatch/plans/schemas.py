@@ -90,3 +90,10 @@ IP_NEW_OWNERS = schema([
     ("src_ip", S, "receiving address"),
     ("new_owner_cnt", L, "sellers reached that were not reached the day before"),
 ])
+
+IP_EARLY_ALERTS = schema([
+    ("src_ip", S, "receiving address"),
+    ("rule", S, "limit that was reached"),
+    ("total", L, "distinct orders or sellers over the whole day"),
+    ("reached_at", T.TimestampNTZType(), "when the count reached the limit"),
+])

@@ -35,16 +35,16 @@ PAIR_LOG_SCHEMA = "dst_addr string, owner_id bigint, batch bigint, ds string"
 
 
 
-def _stream_home(ctx: JobContext, name: str) -> str:
-    return ctx.store.location(f"_streams/{_query_name(ctx, name)}")
+def stream_home(ctx: JobContext, name: str) -> str:
+    return ctx.store.location(f"_streams/{query_name(ctx, name)}")
 
 
-def _query_name(ctx: JobContext, name: str) -> str:
+def query_name(ctx: JobContext, name: str) -> str:
     tag = hashlib.sha1(ctx.source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{name}_{tag}"
 
 
-def _run(df: DataFrame, checkpoint: str, sink, name: str, processing_time: str | None,
+def run_stream(df: DataFrame, checkpoint: str, sink, name: str, processing_time: str | None,
          output_mode: str = "update") -> None:
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -101,7 +101,7 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     a batch rewrites only the buckets it touches.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    home = _stream_home(ctx, "seller_app_counts")
+    home = stream_home(ctx, "seller_app_counts")
     calls = read_source_stream(spark, source_dir, CASE_CALLS, max_files_per_trigger)
     facts = calls.where(F.col("seller_id").isNotNull()).select("seller_id", "appkey", "order_id").dropDuplicates()
     counts = facts.groupBy("seller_id", "appkey").agg(F.count("order_id").alias("app_so_cnt"))
@@ -109,7 +109,7 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_buckets(batch.sparkSession, f"{home}/counts", batch, ["seller_id", "appkey"], COUNTS_SCHEMA)
 
-    _run(counts, f"{home}/checkpoint", sink, _query_name(ctx, "seller_app_counts"), processing_time)
+    run_stream(counts, f"{home}/checkpoint", sink, query_name(ctx, "seller_app_counts"), processing_time)
     current = spark.read.schema(COUNTS_SCHEMA).parquet(f"{home}/counts").drop("bucket")
     return priors_from_counts(current)
 
@@ -143,7 +143,7 @@ def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str |
     micro-batch upserts the pairs it changed, late rows included.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    home = _stream_home(ctx, "ip_owner_pairs")
+    home = stream_home(ctx, "ip_owner_pairs")
     pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
     keys = ["ds", F.col("dst_addr").alias("src_ip"), "owner_id"]
     ids = (pulls.select(*keys, F.lit("event").alias("kind"), F.col("event_id").alias("id"))
@@ -159,7 +159,7 @@ def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str |
         upsert_days(TableStore(batch.sparkSession, ctx.store.root), batch, table, schemas.IP_OWNER_PAIRS,
                     ["ds", "src_ip", "owner_id"])
 
-    _run(counts, f"{home}/checkpoint", sink, _query_name(ctx, "ip_owner_pairs"), processing_time)
+    run_stream(counts, f"{home}/checkpoint", sink, query_name(ctx, "ip_owner_pairs"), processing_time)
     return ctx.store.read_table(table, schemas.IP_OWNER_PAIRS).select("ds", "src_ip", "owner_id", "events", "orders")
 
 
@@ -173,7 +173,7 @@ def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | N
     overwritten.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    home = _stream_home(ctx, "ip_new_owners")
+    home = stream_home(ctx, "ip_new_owners")
     pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
     pairs = pulls.select("ds", "dst_addr", "owner_id").dropDuplicates()
     table = "ip_new_owners_stream"
@@ -196,5 +196,5 @@ def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | N
         out = new.select(F.col("dst_addr").alias("src_ip"), "new_owner_cnt", "ds")
         write_days(TableStore(session, ctx.store.root), out, table, schemas.IP_NEW_OWNERS, sorted(present | set(touched)))
 
-    _run(pairs, f"{home}/checkpoint", sink, _query_name(ctx, "ip_new_owners"), processing_time, output_mode="append")
+    run_stream(pairs, f"{home}/checkpoint", sink, query_name(ctx, "ip_new_owners"), processing_time, output_mode="append")
     return ctx.store.read_table(table, schemas.IP_NEW_OWNERS).select("ds", "src_ip", "new_owner_cnt")
