@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import drop_last_char, non_blank
 from casewatch.operators.cleaning import clean_distinct_pairs
+from casewatch.operators.stays import city_stays
 from casewatch.operators.trends import next_day
 from casewatch.plans.context import JobContext
 from casewatch.sources.sinks import empty_text_partitions, export_text
-from casewatch.sources.tables import DEVICE_LOCATIONS, scan_day_product
+from casewatch.sources.tables import DEVICE_FIXES, DEVICE_LOCATIONS, scan_day_product
 
 DAY = "20261010"
 PRODUCT = "lbs"
@@ -98,3 +99,13 @@ def device_city_moves(spark: SparkSession, source_dir: str, product: str = PRODU
                  .agg(F.array_sort(F.collect_list("city")).alias("from_cities")))
     fresh = pairs.join(moved_forward, ["event_day", "cuid", "city"], "left_anti")
     return fresh.join(yesterday, ["event_day", "cuid"], "inner").select("event_day", "cuid", "city", "from_cities")
+
+
+def device_city_stays(spark: SparkSession, source_dir: str, product: str = PRODUCT) -> DataFrame:
+    """Each device's stays in cities in order of time, moves within a day included, with the one it is in now.
+
+    Where a device has several cities at the same second, the greatest counts.
+    """
+    fixes = JobContext(spark, source_dir).table(DEVICE_FIXES).where((F.col("event_product") == product) & F.col("fix_time").isNotNull())
+    fixes = fixes.select("cuid", F.col("fix_time").alias("time"), drop_last_char("location_city").alias("city")).where(non_blank("cuid") & non_blank("city"))
+    return city_stays(fixes.groupBy("cuid", "time").agg(F.max("city").alias("city")))

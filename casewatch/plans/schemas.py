@@ -97,3 +97,20 @@ IP_EARLY_ALERTS = schema([
     ("total", L, "distinct orders or sellers over the whole day"),
     ("reached_at", T.TimestampNTZType(), "when the count reached the limit"),
 ])
+
+FAULT_WEIGHTS = schema([
+    ("share_weight", D, "weight of the logarithm of an app's order share"),
+    ("record_weight", D, "weight of the logarithm of an app's record"),
+])
+
+FAULT_RECORDS = schema([
+    ("appkey", S, "app"),
+    ("faults", D, "closed cases in which the app was at fault"),
+    ("expected", D, "summed order shares of the app in closed cases"),
+])
+
+FAULT_QUALITY = schema([
+    ("cases", L, "later closed cases with two or more apps, one of them at fault"),
+    ("model_surprise", D, "mean negative logarithm of the probability given to the app at fault"),
+    ("share_surprise", D, "the same with the order share as the probability"),
+])

@@ -39,3 +39,59 @@ def test_culpability_is_close_to_the_maximum(spark):
 
 def test_culpability_without_calls(spark):
     assert cases.app_culpability(spark, write_sources(spark, {"case_calls": []})).collect() == []
+
+
+def test_case_attribution_by_hand(spark):
+    # Seller 1's history before 20261005: A called 3 orders, B 1, so the priors are 0.75 and 0.25.
+    history = [call("A", o, ds="20261002") for o in (1, 2, 3)] + [call("B", 3, ds="20261004"), call("B", 9, ds="20261005")]
+    # The case's orders: A called 10, B called 10 and 11, an unknown app called 11; seller 2 has one app, new to it.
+    case = [call("A", 10, day="20261006"), call("B", 10, day="20261005"), call("B", 11, day="20261006"), call(None, 11, day="20261006"), call("B", 12, seller=2, day="20261007")]
+    history.append(call("C", None, ds="20261001"))  # names no order, so its share is 0
+    case.append(call("C", 11, day="20261006"))
+    tables = {"case_calls": history + case + case[:2] + [call("A", 10, seller=None)], "case_orders": [(7, o, "20261008") for o in (10, 11, 12, 10, None)] + [(8, 99, "20261008")],
+              "case_findings": [(7, "B", "20261009"), (7, None, "20261009"), (7, "A", "20261008"), (8, "B", "20261009")]}
+    source = write_sources(spark, tables)
+    got = {(r.case_id, r.seller_id, r.appkey): tuple(r)[2:3] + tuple(r)[4:] for r in cases.case_attribution(spark, source).collect()}
+    # Scores: A 0.2 * 0.75 = 0.15, B 0.4 * 0.25 = 0.1, unknown 0.2 * 1 = 0.2, C 0; they sum to 0.45.
+    assert got == {(7, 1, "A"): ("20261005", 1, 0.2, 0.75, 0.333, 2), (7, 1, "B"): ("20261005", 2, 0.4, 0.25, 0.222, 3),
+                   (7, 1, "C"): ("20261005", 1, 0.2, 0.0, 0.0, 4),
+                   (7, 1, None): ("20261005", 1, 0.2, 1.0, 0.444, 1), (7, 2, "B"): ("20261007", 1, 1.0, 1.0, 1.0, 1)}
+    bands = {r.band: tuple(r)[1:] for r in cases.attribution_check(spark, source).collect()}
+    assert bands == {3: (1, 0, 0.0, 0.333, 0, 0), 0: (1, 0, 0.0, 0.0, 0, 0), 2: (1, 1, 1.0, 0.222, 0, 0), 4: (1, 0, 0.0, 0.444, 1, 0), 10: (1, 1, 1.0, 1.0, 1, 1)}
+
+
+def test_fault_model_learns_the_guilty_app(spark, scratch):
+    rng = random.Random(4)
+    calls, orders, findings = [], [], []
+    for case in range(240):  # BAD is at fault in most cases that it takes part in, whatever its share
+        apps = rng.sample(["BAD", "x", "y", "z"], rng.choice([1, 2, 3]))
+        for order in range(10 * case, 10 * case + 4):
+            orders.append((case, order, "20260920"))
+            calls += [call(a, order) for a in apps if rng.random() < 0.7]
+        if case % 10:
+            guilty = "BAD" if "BAD" in apps and rng.random() < 0.9 else rng.choice(apps)
+            findings.append((case, guilty, "20260925" if case < 120 else "20261005"))
+    findings += [(3, None, "20261002"), (500, "x", "20260925")]
+    source = write_sources(spark, {"case_calls": calls, "case_orders": orders, "case_findings": findings})
+    got = cases.case_fault_model(spark, source, out_root=f"{scratch}/faults").collect()
+    called = {(o // 10, a) for a, _, _, _, o, _, _ in calls}
+    early = {c for c, _, ds in findings if ds <= "20261001"}
+    assert {(r.case_id, r.appkey) for r in got} == {(c, a) for c, a in called if c not in early} and len(got) == len({(r.case_id, r.appkey) for r in got})
+    sums = defaultdict(float)
+    for r in got:
+        sums[r.case_id] += r.fault_prob
+    assert all(abs(s - 1) < 1e-9 for s in sums.values())
+    quality = cases.fault_model_quality(spark, source, out_root=f"{scratch}/faults").first()
+    assert quality.cases > 30 and quality.model_surprise < 0.8 * quality.share_surprise
+
+
+def test_fault_model_on_the_sample(spark, sf001, scratch):
+    assert cases.case_fault_model(spark, sf001, out_root=f"{scratch}/sample").count() > 0
+    quality = cases.fault_model_quality(spark, sf001, out_root=f"{scratch}/sample").first()
+    assert quality.cases >= 50 and quality.model_surprise < 0.95 * quality.share_surprise
+
+
+def test_fault_model_without_findings(spark, scratch):
+    tables = {"case_calls": [call("A", 1), call("B", 1), call("A", 2)], "case_orders": [(1, 1, "20261001"), (1, 2, "20261001")], "case_findings": []}
+    got = cases.case_fault_model(spark, write_sources(spark, tables), out_root=f"{scratch}/none").collect()
+    assert {r.appkey: round(r.fault_prob, 9) for r in got} == {"A": round(2 / 3, 9), "B": round(1 / 3, 9)}
