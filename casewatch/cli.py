@@ -22,7 +22,8 @@ from pyspark.sql import SparkSession
 
 MODULES = ["casewatch.plans.attribution", "casewatch.plans.alerts", "casewatch.plans.traffic",
            "casewatch.plans.devices", "casewatch.plans.quality", "casewatch.plans.incremental",
-           "casewatch.streaming.upkeep"]
+           "casewatch.plans.cases", "casewatch.plans.case_report", "casewatch.plans.crawlers", "casewatch.plans.overview",
+           "casewatch.streaming.upkeep", "casewatch.streaming.early_alerts"]
 
 
 def jobs() -> dict[str, Callable]:

@@ -46,7 +46,8 @@ def with_share(report: DataFrame) -> DataFrame:
     return report.withColumn("share", parse_percent("caseo_ratio"))
 
 
-def _identified(df: DataFrame) -> DataFrame:
+def identified(df: DataFrame) -> DataFrame:
+    """Rows that name both parts of an app's identity."""
     return df.where(F.col("appkey").isNotNull() & F.col("title").isNotNull())
 
 
@@ -55,7 +56,7 @@ def level_alert(report: DataFrame, min_sellers: int = 100, min_share: float = 20
 
     A NULL in one test does not veto the other.
     """
-    rows = _identified(with_share(report)).where(F.col("event_date") == days_before("ds", 2))
+    rows = identified(with_share(report)).where(F.col("event_date") == days_before("ds", 2))
     hit = F.coalesce(F.col("total_seller_day") >= F.lit(min_sellers), F.lit(False)) | F.coalesce(
         F.col("share") >= F.lit(min_share).cast("decimal(18,6)"), F.lit(False))
     return rows.where(hit).select("ds", *APP_KEYS).distinct()
@@ -67,7 +68,7 @@ def growth_alert(report: DataFrame, floor: float = 15, min_growth: float = 0.2)
     Both days must reach ``floor``; an app missing on either day never fires.
     ``raise_ratio`` is the largest rounded growth among the app's row pairs.
     """
-    shared = _identified(with_share(report)).where(F.col("share") >= F.lit(floor).cast("decimal(18,6)"))
+    shared = identified(with_share(report)).where(F.col("share") >= F.lit(floor).cast("decimal(18,6)"))
     before = shared.where(F.col("event_date") == days_before("ds", 2)).select(
         "ds", *APP_KEYS, F.col("share").alias("before"))
     after = shared.where(F.col("event_date") == days_before("ds", 1)).select(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from casewatch.sources.tables import SOURCE_SCHEMAS
+
 S, L, D, B, I = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.IntegerType()
 
 
@@ -114,3 +116,10 @@ FAULT_QUALITY = schema([
     ("model_surprise", D, "mean negative logarithm of the probability given to the app at fault"),
     ("share_surprise", D, "the same with the order share as the probability"),
 ])
+
+APP_CASE_REPORT = T.StructType([f for f in SOURCE_SCHEMAS["app_case_report"] if f.name != "ds"])
+
+DEVICE_CITIES = schema([
+    ("cuid", S, "device"),
+    ("city", S, "city it was located in"),
+])

@@ -94,7 +94,7 @@ def ip_traffic_report(spark: SparkSession, source_dir: str, bizdate: str = BIZDA
 def ip_traffic_report_range(spark: SparkSession, source_dir: str, first: str = FIRST_DAY, last: str = LAST_DAY,
                             lookback: int = LOOKBACK_DAYS, out_root: str | None = None,
                             chunk_days: int = 16, minimums: Mapping[str, int] = tr.REPORT_MINIMUMS,
-                            run_id: str | None = None) -> DataFrame:
+                            run_id: str | None = None, event_filter: Mapping[str, str] = tr.WEB_ORDER_PULLS) -> DataFrame:
     """Backfill of the traffic report, one partition per day; ``run_id`` resumes a stopped run.
 
     Each chunk of days is one plan: one scan of each source over the chunk
@@ -102,7 +102,7 @@ def ip_traffic_report_range(spark: SparkSession, source_dir: str, first: str = F
     """
     ctx = _ctx(spark, source_dir, out_root)
     backfill(ctx.store, REPORT_RANGE_TABLE, schemas.IP_TRAFFIC_REPORT, day_range(first, last),
-             lambda chunk: report_rows(ctx, chunk, lookback, minimums=minimums), chunk_days, run_id)
+             lambda chunk: report_rows(ctx, chunk, lookback, minimums=minimums, event_filter=event_filter), chunk_days, run_id)
     stored = ctx.store.read_table(REPORT_RANGE_TABLE, schemas.IP_TRAFFIC_REPORT)
     return stored.where(F.col("ds").between(first, last)).select("ds", *REPORT_COLUMNS)
 

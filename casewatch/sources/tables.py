@@ -118,13 +118,32 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Begins a source that is a catalog database instead of a folder: ``catalog:monitoring`` reads ``monitoring.case_calls`` and so on.
+CATALOG = "catalog:"
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name]])
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table under ``source_dir`` with its declared schema."""
+    """Read one source table under ``source_dir``, or of a catalog database, with its declared schema."""
     if name not in SOURCE_SCHEMAS:
         raise KeyError(f"unknown source table {name!r}")
+    if source_dir.startswith(CATALOG):
+        return _typed(spark.table(f"{source_dir.removeprefix(CATALOG)}.{name}"), name)
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
+def catalog_of(spark: SparkSession, source_dir: str, database: str) -> str:
+    """Gives the source tables of a folder names in a catalog database and returns it as a source."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in SOURCE_SCHEMAS:
+        if path_exists(spark, source_path(source_dir, name)):
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{source_path(source_dir, name)}`")
+    return CATALOG + database
+
+
 def scan_partition(df: DataFrame, ds: str, column: str = "ds") -> DataFrame:
     """One daily partition, compared as text so the filter prunes partitions."""
     return df.where(F.col(column) == F.lit(ds))
@@ -155,6 +174,12 @@ def filter_equalities(df: DataFrame, equalities: dict[str, str]) -> DataFrame:
     return df.where(cond)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm
@@ -170,10 +195,12 @@ def read_source_stream(spark: SparkSession, source_dir: str, name: str, max_file
     by day or not; a table kept as one file is streamed from its parent folder with a file
     name filter, so new files of other tables are never picked up.
     """
-    path = source_path(source_dir, name)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source_dir.startswith(CATALOG):
+        return _typed(reader.table(f"{source_dir.removeprefix(CATALOG)}.{name}"), name)
+    path, reader = source_path(source_dir, name), reader.schema(SOURCE_SCHEMAS[name])
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
