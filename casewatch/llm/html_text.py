@@ -36,6 +36,10 @@ ASIDE = frozenset("head nav header footer aside form button select menu dialog".
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored
     subscribe toolbar""".split())
+#: Words that join those in compound names such as ``share-buttons``. With any other word, as in ``share-price``, a name speaks of the text's subject.
+PART_WORDS = frozenset("""area article articles bar block body bottom box button buttons center closed col column container content form global group has header hidden
+    icons inner is item items js layout left link links list main media modal open outer page panel post posts primary right row secondary section site slot
+    stories sticky text thread top unit visible widget widgets wrap wrapper""".split())
 MARKED = ("article", "main")
 #: A page is read without its wrappers if what lies outside them scores less than this share of what they hold.
 OUTSIDE_SHARE = 0.25
@@ -78,6 +82,16 @@ def covered(beside: list[tuple[int, int, bool]], n: int) -> list[bool]:
     return aside
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether one of an element's names says that it lies beside the main text."""
+    for names in _NAMED.findall(attributes):
+        for name in "".join(names).split():
+            words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS:
+                return True
+    return False
+
+
 def parse(source: str | None) -> Page:
     """Splits a page; comments, scripts and the like are left out, unfinished tags at its end too."""
     page, opened = Page(), {}
@@ -97,8 +111,8 @@ def parse(source: str | None) -> Page:
                     elif name in MARKED:
                         page.marked.append((start, at))
             elif name not in INLINE or name in ("a", "span"):
-                words = {w for m in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if attributes else ()
-                opened.setdefault(name, []).append((at, name in ASIDE or bool(words and name not in ("html", "body", *MARKED) and ASIDE_WORDS & words)))
+                beside = name in ASIDE or bool(attributes) and name not in ("html", "body", *MARKED) and named_aside(attributes)
+                opened.setdefault(name, []).append((at, beside))
     page.beside.sort()
     page.words = [len(text.split()) for text in page.texts]
     page.aside = covered(page.beside, len(page.tags))

@@ -8,12 +8,12 @@ neighbours, each distinct word is read once per worker.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ HIDDEN = 16
 #: Longer words are read in parts of this many bytes.
 PART = 32
 CACHED_WORDS = 1_000_000
-_WORD = re.compile(r"[^\W\d_]+")
+#: A letter and what follows of letters and the marks on them, such as vowel signs.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -38,6 +38,17 @@ def test_wrappers_named_like_asides_keep_their_text():
             assert [main_text(x, weights) for x in (whole, inner, both)] == [TEXT] * 3, (wrapper, name)
 
 
+def test_names_that_speak_of_the_subject_stay():
+    weights = learn_weights([PAGE.format("article")] * 20)
+    parts = {'section id="related-work"': "Others saw the same thing long before us and wrote it down. " * 3, 'p class="share-price"': "It rose by ten in a day, which nobody had thought likely. " * 3,
+             'h2 id="social-history"': "Early days", 'p id="cookie-recipe"': "Mix it well and wait until the dough has doubled in size. " * 3}
+    inside = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in parts.items())
+    asides = '<div class="share-buttons">Tell your friends</div><div id="commentList"><p>I like it a lot</p></div><ul class="x related-posts"><li>More news</li></ul>'
+    for name in ("article", "div"):
+        page = PAGE.format(name).replace("<p>Second", inside + asides + "<p>Second")
+        assert main_text(page, weights) == TEXT.replace("\nSecond", "\n" + "\n".join(t.strip() for t in parts.values()) + "\nSecond")
+
+
 def test_long_asides_stay_out():
     weights = learn_weights([PAGE.format("article")] * 20)
     for name in ("article", "div"):

@@ -26,7 +26,7 @@ def test_slopes_equal_differences():
 def test_odd_texts(spark):
     rows = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20
     reader = Reader(train_tagger(rows, 2000))
-    assert [x[0] for x in reader.predict(["the dog and the cat", None, "", "12 -- 3", "die katze und der hund " * 5000])] == ["en", "und", "und", "und", "de"]
+    assert [x[0] for x in reader.predict(["the dog and the cat", None, "½ ²", "12 -- 3", "die katze und der hund " * 5000])] == ["en", "und", "und", "und", "de"]
     docs = spark.createDataFrame([(1, "x", 1.0), (None, None, None)], "doc_id long, text string, score double")
     assert [r.lang_pred for r in identify(docs, None).collect()] == ["und", "und"]
     assert train_tagger([]) is None
