@@ -92,6 +92,26 @@ def attribution_check(spark: SparkSession, source_dir: str) -> DataFrame:
                         (F.col("units") / (F.col("suspects") * 10 ** attr.SCORE_SCALE)).alias("mean_prob"), "top_suspects", "top_confirmed")
 
 
+def fault_app_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers whose orders an app at fault called while it leaked, in no case yet, so that they can be warned.
+
+    An app's leak period runs from the first to the last day of the case orders that prove its fault.
+    """
+    ctx = JobContext(spark, source_dir)
+    calls, orders = ctx.table(CASE_CALLS), case_order_ids(ctx)
+    faults = fault_apps(ctx.table(CASE_FINDINGS)).where(F.col("fault_app").isNotNull()).withColumnRenamed("fault_app", "appkey")
+    guilty = orders.join(faults, "case_id").select("order_id", "appkey").distinct()
+    proven = calls.join(guilty, ["order_id", "appkey"], "left_semi")
+    day = F.to_date("gmt_create")
+    periods = proven.groupBy("appkey").agg(F.min(day).alias("start"), F.max(day).alias("end"))
+    known = proven.where(F.col("seller_id").isNotNull()).select("appkey", "seller_id").distinct().withColumn("known", F.lit(True))
+    exposed = calls.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull()).join(periods, "appkey").where(day.between(F.col("start"), F.col("end")))
+    exposed = exposed.join(orders.select("order_id"), "order_id", "left_anti").groupBy("appkey", "seller_id", "order_id").agg(F.min("gmt_create").alias("first"), F.max("gmt_create").alias("last"))
+    found = exposed.groupBy("appkey", "seller_id").agg(F.count("*").alias("exposed_orders"), F.min("first").alias("first_created"), F.max("last").alias("last_created"))
+    return found.join(known, ["appkey", "seller_id"], "left").select(
+        "appkey", "seller_id", "exposed_orders", "first_created", "last_created", F.coalesce("known", F.lit(False)).alias("known_seller"))
+
+
 # ---------------------------------------------------------------- learned from findings
 
 

@@ -123,3 +123,5 @@ DEVICE_CITIES = schema([
     ("cuid", S, "device"),
     ("city", S, "city it was located in"),
 ])
+IP_DAILY = T.StructType([f for f in SOURCE_SCHEMAS["ip_daily"] if f.name != "ds"])
+IP_SERIES = SOURCE_SCHEMAS["ip_series"]

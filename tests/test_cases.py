@@ -60,6 +60,15 @@ def test_case_attribution_by_hand(spark):
     assert bands == {3: (1, 0, 0.0, 0.333, 0, 0), 0: (1, 0, 0.0, 0.0, 0, 0), 2: (1, 1, 1.0, 0.222, 0, 0), 4: (1, 0, 0.0, 0.444, 1, 0), 10: (1, 1, 1.0, 1.0, 1, 1)}
 
 
+def test_exposure_by_hand(spark):
+    # A is at fault in case 1, proven by orders of 2 and 4 October; B was cleared by a later finding.
+    calls = [call("A", 1, day="20261002"), call("A", 2, day="20261004"), call("A", 10, seller=5, day="20261002"), call("A", 11, seller=5, day="20261004"), call("A", 12, day="20261003"),
+             call("A", 13, day="20261005"), call("A", 3, seller=6, day="20261003"), call("A", 14, seller=None, day="20261003"), call("B", 3), call("B", 15)]
+    orders, findings = [(1, 1, "x"), (1, 2, "x"), (2, 3, "x")], [(1, "A", "20261009"), (2, "B", "20261008"), (2, None, "20261009")]
+    got = cases.fault_app_exposure(spark, write_sources(spark, {"case_calls": calls * 2, "case_orders": orders, "case_findings": findings})).collect()
+    assert {tuple(r) for r in got} == {("A", 5, 2, ts("20261002"), ts("20261004"), False), ("A", 1, 1, ts("20261003"), ts("20261003"), True)}
+
+
 def test_fault_model_learns_the_guilty_app(spark, scratch):
     rng = random.Random(4)
     calls, orders, findings = [], [], []

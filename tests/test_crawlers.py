@@ -5,7 +5,9 @@ from collections import defaultdict
 from itertools import combinations
 
 from casewatch.operators.graph import connected_groups
-from casewatch.plans.crawlers import ip_crawler_groups
+from casewatch.plans.crawlers import ip_crawler_groups, ip_leak_suspects, ip_summary_build
+from casewatch.plans.traffic import ip_traffic_report
+from casewatch.sources.tables import CATALOG
 from tests.fixtures import ts, write_sources
 
 
@@ -66,3 +68,22 @@ def test_part_is_exact_and_no_links_give_no_rows(spark):
     got = ip_crawler_groups(spark, write_sources(spark, {"order_events": rows})).collect()
     assert {r.src_ip for r in got} == {"a", "b"}
     assert ip_crawler_groups(spark, write_sources(spark, {"order_events": rows[:20]})).collect() == []
+
+
+def test_leak_suspects_by_hand(spark):
+    # Seller 1 has 100 pulled orders, 10 of them in cases. "leak" pulled 10, 8 of those in cases; "shop" pulled all 100.
+    rows = [pull("shop", o, 1) for o in range(100)] + [pull("leak", o, 1) for o in range(2, 12)] + [pull("one", 500, 2), pull("leak", None, 1), pull(None, 3, 1), pull("leak", 5, None)]
+    calls = [("A", "t", 1, "n", o, ts("20261001"), "20261001") for o in (*range(10), 500, None)]
+    got = {r.src_ip: r for r in ip_leak_suspects(spark, write_sources(spark, {"order_events": rows * 2, "case_calls": calls})).collect()}
+    assert {ip: (r.orders, r.case_orders, r.is_suspect) for ip, r in got.items()} == {"shop": (100, 10, False), "leak": (10, 8, True), "one": (1, 1, False)}
+    assert abs(got["leak"].expected - 1) < 1e-12 and abs(got["leak"].spread - (10 * 10 * 90 * 90 / (100**2 * 99)) ** 0.5) < 1e-12
+    assert got["shop"].spread == got["one"].spread == 0
+
+
+def test_summaries_feed_the_traffic_report(spark, scratch):
+    rows = [pull("a", o, o % 60, "20261010") for o in range(70)] * 2 + [pull("b", None, None, "20261010"), pull("a", 1, 1, "20261009"), pull(None, 1), pull("c", 1, dest_type="HOST")]
+    got = ip_summary_build(spark, write_sources(spark, {"order_events": rows}), out_root=f"{scratch}/summaries").collect()
+    assert {(r.src_ip, r.ds, r.order_id_cnt_uv, r.owner_id_cnt) for r in got} == {("a", "20261010", 70, 60), ("b", "20261010", 0, 0), ("a", "20261009", 1, 1)} and len(got) == 3
+    database = next(d.name for d in spark.catalog.listDatabases() if d.locationUri.endswith("/summaries"))
+    report = ip_traffic_report(spark, CATALOG + database, out_root=f"{scratch}/summary-report").collect()
+    assert [(r.src_ip, r.order_id_cnt_uv, r.new_owner_cnt, r.diff_order_cnt_uv) for r in report] == [("a", 70, 59, 69)]
