@@ -125,3 +125,17 @@ DEVICE_CITIES = schema([
 ])
 IP_DAILY = T.StructType([f for f in SOURCE_SCHEMAS["ip_daily"] if f.name != "ds"])
 IP_SERIES = SOURCE_SCHEMAS["ip_series"]
+
+DAILY_NAMES = schema([
+    ("kind", S, "app or seller"),
+    ("id", S, "app key or seller ID"),
+    ("name", S, "its name that day"),
+])
+
+NAME_HISTORY = schema([
+    ("kind", S, "app or seller"),
+    ("id", S, "app key or seller ID"),
+    ("name", S, "its name in the period"),
+    ("valid_from", S, "first day of the name"),
+    ("valid_to", S, "last day of the name, NULL if it still holds"),
+])
