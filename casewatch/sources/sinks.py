@@ -36,7 +36,7 @@ def _quote(text: str) -> str:
 
 
 #: Raised when stored state (incremental counts, streams, resumed runs) changes its layout or meaning.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def default_output_root(spark: SparkSession, source_dir: str) -> str:

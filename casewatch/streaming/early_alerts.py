@@ -14,12 +14,13 @@ from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.sources.sinks import TableStore, write_days
 from casewatch.sources.tables import ORDER_EVENTS, read_source_stream
+from casewatch.streaming.log import StreamLog
 from casewatch.streaming.upkeep import query_name, run_stream, stream_home
 
 #: Distinct orders, sellers and new sellers of an address in a day that raise an alert.
 LIMITS = {"orders": 5000, "sellers": 800, "new_sellers": 50}
 
-SEEN = "src_ip string, kind string, id bigint, time timestamp_ntz, batch bigint, ds string"
+SEEN = "src_ip string, kind string, id bigint, time timestamp_ntz"
 KEYS = ["ds", "src_ip", "rule"]
 
 
@@ -31,6 +32,10 @@ def first_seen(pulls: DataFrame) -> DataFrame:
     return rows.where("x.id is not null").groupBy("ds", "src_ip", "x.kind", "x.id").agg(F.min("time").alias("time"))
 
 
+def earliest(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("ds", "src_ip", "kind", "id").agg(F.min("time").alias("time"))
+
+
 def early_alerts(seen: DataFrame, limits: Mapping[str, int] = LIMITS) -> DataFrame:
     """Alerts (ds, src_ip, rule, total, reached_at) of all days in ``seen``; new sellers also need the day before."""
     sellers, orders = seen.where("kind = 'seller'"), seen.where("kind = 'order'")
@@ -47,8 +52,7 @@ def ip_early_alerts_stream(spark: SparkSession, source_dir: str, out_root: str |
                            max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Streaming alerts per address, day and rule, with the moment the limit was reached.
 
-    Each micro-batch logs when it first saw an order or seller, in a folder of
-    its own, and then recomputes the alerts of the days it touched and of the
+    Each micro-batch logs when it first saw an order or seller and then recomputes the alerts of the days it touched and of the
     days after them. First times only ever move back, so rows may arrive late,
     repeatedly or in any order, and a batch that is replayed after a stop
     writes the same log and alerts again. No row is held in streaming state.
@@ -58,16 +62,12 @@ def ip_early_alerts_stream(spark: SparkSession, source_dir: str, out_root: str |
     pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        own = f"{home}/seen/batch={batch_id}"
-        first_seen(batch).write.mode("overwrite").partitionBy("ds").parquet(own)
-        days = [r[0] for r in session.read.schema(SEEN).parquet(own).select("ds").distinct().collect()]
+        log = StreamLog(batch.sparkSession, f"{home}/seen", SEEN, fold=earliest)
+        days = log.add(first_seen(batch), batch_id)
         if days:
             after = sorted({*days, *(shift_day(d, 1) for d in days)})
-            needed = sorted({*after, *(shift_day(d, -1) for d in after)})
-            seen = session.read.schema(SEEN).parquet(f"{home}/seen").where(F.col("ds").isin(needed))
-            seen = seen.groupBy("ds", "src_ip", "kind", "id").agg(F.min("time").alias("time"))
-            write_days(TableStore(session, ctx.store.root), early_alerts(seen, limits).where(F.col("ds").isin(after)), table, schemas.IP_EARLY_ALERTS, after)
+            seen = log.read(sorted({*after, *(shift_day(d, -1) for d in after)}))
+            write_days(TableStore(batch.sparkSession, ctx.store.root), early_alerts(seen, limits).where(F.col("ds").isin(after)), table, schemas.IP_EARLY_ALERTS, after)
 
     run_stream(pulls, f"{home}/checkpoint", sink, query_name(ctx, "ip_early_alerts"), processing_time, output_mode="append")
     return ctx.store.read_table(table, schemas.IP_EARLY_ALERTS).select(*KEYS, "total", "reached_at")

@@ -1,9 +1,9 @@
 """Streaming upkeep of the counts behind the daily jobs.
 
-Each job reads a source table as a stream of appended files. Duplicates are
-dropped in Spark's checkpointed state store and every micro-batch writes its
-output idempotently (a replayed batch overwrites what it wrote before), so a
-restart after a stop neither loses nor double-counts rows.
+Each job reads a source table as a stream of appended files. Every micro-batch
+logs what it saw under its own name and recomputes from the log what it
+touched, so a batch that runs again after a stop writes the same rows again: a
+restart neither loses nor double-counts any.
 
 By default a job runs with an ``availableNow`` trigger: everything that has
 arrived is processed, then the query stops, so scheduling it keeps the outputs
@@ -15,7 +15,6 @@ after it has processed what is already there.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +23,16 @@ from casewatch.functions.columns import shift_day
 from casewatch.operators import trends as tr
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
-from casewatch.plans.incremental import null_safe_anti, priors_from_counts
-from casewatch.sources.sinks import TableStore, cut_lineage, write_days
-from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, is_directory, read_source_stream
-
-# Per-batch log of new (day, address, seller) pairs; partition columns typed
-# explicitly so day keys stay text.
-PAIR_LOG_SCHEMA = "dst_addr string, owner_id bigint, batch bigint, ds string"
-
+from casewatch.plans.incremental import priors_from_counts
+from casewatch.plans.traffic import owner_pairs
+from casewatch.sources.sinks import TableStore, write_days
+from casewatch.sources.tables import CASE_CALLS, ORDER_EVENTS, read_source_stream
+from casewatch.streaming.log import StreamLog
 
+PULLS = "dst_addr string, owner_id bigint, event_id bigint, order_id bigint"
+PAIRS = "dst_addr string, owner_id bigint"
+COUNTS = "seller_id bigint, appkey string, app_so_cnt bigint"
+COUNT_BUCKETS = 16
 
 
 def stream_home(ctx: JobContext, name: str) -> str:
@@ -54,41 +54,9 @@ def run_stream(df: DataFrame, checkpoint: str, sink, name: str, processing_time:
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _batch_log_write(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows to its own folder; a replay overwrites it."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{folder}/batch={batch_id}")
-
-
-COUNTS_SCHEMA = "seller_id bigint, appkey string, app_so_cnt bigint, bucket int"
-COUNT_BUCKETS = 64
-
-
-def upsert_buckets(spark: SparkSession, folder: str, updates: DataFrame, keys: Sequence[str], schema: str,
-                   buckets: int = COUNT_BUCKETS) -> None:
-    """Upsert rows keyed by ``keys`` into a Parquet table hash-partitioned into ``buckets`` folders.
-
-    Only the buckets the updates touch are rewritten: their current rows minus
-    the updated keys (NULL-safe), plus the updates. The merged buckets are
-    checkpointed first, since they are written over the files they came from.
-    Updates carry absolute values, so replaying a batch gives the same table.
-    """
-    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    keyed = keyed.persist()
-    try:
-        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = keyed
-        if is_directory(spark, folder):
-            current = spark.read.schema(schema).parquet(folder).where(F.col("bucket").isin(touched))
-            merged = cut_lineage(null_safe_anti(current, keyed, list(keys)).unionByName(keyed))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(folder))
-    finally:
-        keyed.unpersist()
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """The newest count of each pair: counts of distinct orders only grow."""
+    return counts.groupBy("seller_id", "appkey", "bucket").agg(F.max("app_so_cnt").alias("app_so_cnt"))
 
 
 def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
@@ -96,70 +64,43 @@ def seller_app_counts_stream(spark: SparkSession, source_dir: str, out_root: str
     """Streaming upkeep of per-(seller, app) distinct case orders and priors.
 
     The stream drops repeated (seller, app, order) facts in the state store
-    and updates each pair's count; every micro-batch upserts the new counts of
-    the pairs it changed into a table keyed by (seller, app), hash-bucketed so
-    a batch rewrites only the buckets it touches.
+    and updates each pair's count; every micro-batch logs the new counts of the
+    pairs it changed, and the largest count of a pair is its current one.
     """
     ctx = JobContext(spark, source_dir, out_root)
     home = stream_home(ctx, "seller_app_counts")
     calls = read_source_stream(spark, source_dir, CASE_CALLS, max_files_per_trigger)
     facts = calls.where(F.col("seller_id").isNotNull()).select("seller_id", "appkey", "order_id").dropDuplicates()
     counts = facts.groupBy("seller_id", "appkey").agg(F.count("order_id").alias("app_so_cnt"))
+    bucket = F.pmod(F.xxhash64("seller_id", "appkey"), F.lit(COUNT_BUCKETS)).cast("string")
+    log = lambda session: StreamLog(session, f"{home}/counts", COUNTS, "bucket", latest_counts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(batch.sparkSession, f"{home}/counts", batch, ["seller_id", "appkey"], COUNTS_SCHEMA)
+        log(batch.sparkSession).add(batch.withColumn("bucket", bucket), batch_id)
 
     run_stream(counts, f"{home}/checkpoint", sink, query_name(ctx, "seller_app_counts"), processing_time)
-    current = spark.read.schema(COUNTS_SCHEMA).parquet(f"{home}/counts").drop("bucket")
-    return priors_from_counts(current)
-
-
-def upsert_days(store: TableStore, updates: DataFrame, name: str, schema, keys: Sequence[str]) -> None:
-    """Upsert rows keyed by ``keys`` (which include ``ds``) into a day-partitioned table.
-
-    Only the days the updates touch are rewritten: their current rows minus
-    the updated keys (NULL-safe), plus the updates. The merged days are
-    checkpointed first, since they are written over the files they came from.
-    """
-    updates = updates.persist()
-    try:
-        days = sorted(r[0] for r in updates.select("ds").distinct().collect())
-        if not days:
-            return
-        current = store.read_table(name, schema).where(F.col("ds").isin(days))
-        cols = [f.name for f in schema.fields if f.name != "ds"] + ["ds"]
-        merged = null_safe_anti(current, updates.select(*keys), keys).select(*cols).unionByName(updates.select(*cols))
-        write_days(store, cut_lineage(merged), name, schema, days)
-    finally:
-        updates.unpersist()
+    return priors_from_counts(log(spark).read().drop("bucket"))
 
 
 def ip_owner_pairs_stream(spark: SparkSession, source_dir: str, out_root: str | None = None,
                           max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Streaming upkeep of the daily (address, seller) pair table.
 
-    Event IDs and order IDs of each pair are deduplicated in the state store
-    (one stream of tagged IDs), so a redelivered event changes nothing; each
-    micro-batch upserts the pairs it changed, late rows included.
+    Pulls are logged by day, a redelivered event once, and each micro-batch
+    rebuilds the pairs of the days it touched, late rows included.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    home = stream_home(ctx, "ip_owner_pairs")
+    home, table = stream_home(ctx, "ip_owner_pairs"), "ip_owner_pairs_stream"
     pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
-    keys = ["ds", F.col("dst_addr").alias("src_ip"), "owner_id"]
-    ids = (pulls.select(*keys, F.lit("event").alias("kind"), F.col("event_id").alias("id"))
-           .unionByName(pulls.where(F.col("order_id").isNotNull())
-                        .select(*keys, F.lit("order").alias("kind"), F.col("order_id").alias("id"))))
-    counts = (ids.dropDuplicates(["ds", "src_ip", "owner_id", "kind", "id"])
-              .groupBy("ds", "src_ip", "owner_id")
-              .agg(F.count(F.when(F.col("kind") == "event", 1)).alias("events"),
-                   F.count(F.when(F.col("kind") == "order", 1)).alias("orders")))
-    table = "ip_owner_pairs_stream"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(TableStore(batch.sparkSession, ctx.store.root), batch, table, schemas.IP_OWNER_PAIRS,
-                    ["ds", "src_ip", "owner_id"])
+        log = StreamLog(batch.sparkSession, f"{home}/pulls", PULLS)
+        days = log.add(batch, batch_id)
+        if days:
+            write_days(TableStore(batch.sparkSession, ctx.store.root), owner_pairs(log.read(days)), table, schemas.IP_OWNER_PAIRS, days)
 
-    run_stream(counts, f"{home}/checkpoint", sink, query_name(ctx, "ip_owner_pairs"), processing_time)
+    run_stream(pulls.select("dst_addr", "owner_id", "event_id", "order_id", "ds"), f"{home}/checkpoint", sink,
+               query_name(ctx, "ip_owner_pairs"), processing_time, output_mode="append")
     return ctx.store.read_table(table, schemas.IP_OWNER_PAIRS).select("ds", "src_ip", "owner_id", "events", "orders")
 
 
@@ -167,34 +108,23 @@ def ip_new_owners_stream(spark: SparkSession, source_dir: str, out_root: str | N
                          max_files_per_trigger: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Continuously maintained count per (day, address) of sellers not reached the day before.
 
-    New distinct (day, address, seller) pairs are logged per micro-batch; the
-    counts of the days a batch touches, and of the days after them (a late
-    pair for day d − 1 can remove a seller from day d), are recomputed and
-    overwritten.
+    Distinct (day, address, seller) pairs are logged by day; the counts of the
+    days a micro-batch touches, and of the days after them (a late pair for
+    day d − 1 can remove a seller from day d), are recomputed and overwritten.
     """
     ctx = JobContext(spark, source_dir, out_root)
-    home = stream_home(ctx, "ip_new_owners")
+    home, table = stream_home(ctx, "ip_new_owners"), "ip_new_owners_stream"
     pulls = tr.web_order_pulls(read_source_stream(spark, source_dir, ORDER_EVENTS, max_files_per_trigger))
-    pairs = pulls.select("ds", "dst_addr", "owner_id").dropDuplicates()
-    table = "ip_new_owners_stream"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            _batch_log_write(batch, f"{home}/pairs", batch_id, ["ds"])
-            touched = sorted(r[0] for r in batch.select("ds").distinct().collect())
-        finally:
-            batch.unpersist()
-        if not touched:
-            return
-        affected = sorted(set(touched) | {shift_day(d, 1) for d in touched})
-        needed = sorted(set(affected) | {shift_day(d, -1) for d in affected})
-        known = session.read.schema(PAIR_LOG_SCHEMA).parquet(f"{home}/pairs").where(F.col("ds").isin(needed)).select("ds", "dst_addr", "owner_id")
-        present = {r[0] for r in known.where(F.col("ds").isin(affected)).select("ds").distinct().collect()}
-        new = tr.new_members(known.distinct()).where(F.col("ds").isin(affected))
-        out = new.select(F.col("dst_addr").alias("src_ip"), "new_owner_cnt", "ds")
-        write_days(TableStore(session, ctx.store.root), out, table, schemas.IP_NEW_OWNERS, sorted(present | set(touched)))
-
-    run_stream(pairs, f"{home}/checkpoint", sink, query_name(ctx, "ip_new_owners"), processing_time, output_mode="append")
+        log = StreamLog(batch.sparkSession, f"{home}/pairs", PAIRS)
+        touched = log.add(batch, batch_id)
+        if touched:
+            affected = sorted({*touched, *(shift_day(d, 1) for d in touched)})
+            known = log.read(sorted({*affected, *(shift_day(d, -1) for d in affected)}))
+            new = tr.new_members(known).select(F.col("dst_addr").alias("src_ip"), "new_owner_cnt", "ds")
+            write_days(TableStore(batch.sparkSession, ctx.store.root), new, table, schemas.IP_NEW_OWNERS, affected)
+
+    run_stream(pulls.select("dst_addr", "owner_id", "ds"), f"{home}/checkpoint", sink, query_name(ctx, "ip_new_owners"),
+               processing_time, output_mode="append")
     return ctx.store.read_table(table, schemas.IP_NEW_OWNERS).select("ds", "src_ip", "new_owner_cnt")
