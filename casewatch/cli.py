@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 MODULES = ["casewatch.plans.attribution", "casewatch.plans.alerts", "casewatch.plans.traffic",
            "casewatch.plans.devices", "casewatch.plans.quality", "casewatch.plans.incremental",
            "casewatch.plans.cases", "casewatch.plans.case_report", "casewatch.plans.crawlers", "casewatch.plans.names", "casewatch.plans.overview",
-           "casewatch.streaming.upkeep", "casewatch.streaming.early_alerts"]
+           "casewatch.streaming.upkeep", "casewatch.streaming.early_alerts", "casewatch.streaming.open_cases"]
 
 
 def jobs() -> dict[str, Callable]:

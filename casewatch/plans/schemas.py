@@ -139,3 +139,16 @@ NAME_HISTORY = schema([
     ("valid_from", S, "first day of the name"),
     ("valid_to", S, "last day of the name, NULL if it still holds"),
 ])
+
+VOLUME_MARGINS = schema([
+    ("known", T.IntegerType(), "about log2 of the days known of an address"),
+    ("margin", D, "what to add to the mean logarithm of its volume"),
+    ("days", L, "days that it was learned from"),
+])
+
+VOLUME_QUALITY = schema([
+    ("days", L, "later days of addresses seen in the week before"),
+    ("surge_rate", D, "part of them above the limit"),
+    ("model_loss", D, "mean quantile loss of the limits"),
+    ("peak_loss", D, "the same for one and a half times the peak of the week before"),
+])

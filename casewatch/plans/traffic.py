@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.functions.columns import day_range, shift_day
+from casewatch.functions.columns import count_from_text, day_range, shift_day
 from casewatch.operators import trends as tr
 from casewatch.operators.alerts import consecutive_streaks
 from casewatch.operators.ranking import top_k_with_ties
+from casewatch.operators.volume import VolumeLimits, with_history
 from casewatch.plans import schemas
 from casewatch.plans.context import JobContext
 from casewatch.plans.quality import write_split
@@ -27,6 +28,8 @@ REPORT_TABLE = "ip_traffic_report"
 REPORT_RANGE_TABLE = "ip_traffic_report_backfill"
 PAIRS_TABLE = "ip_owner_pairs_daily"
 EVENTS_CLEAN_TABLE = "order_events_dedup"
+VOLUME_MARGINS_TABLE = "ip_volume_margins"
+VOLUME_QUALITY_TABLE = "ip_volume_quality"
 
 REPORT_COLUMNS = [f.name for f in schemas.IP_TRAFFIC_REPORT.fields]
 DAILY_COLUMNS = ["src_ip", "city", "order_id_cnt_uv", "owner_id_cnt", "diff_owner_cnt", "max_order_url", "ds"]
@@ -376,3 +379,35 @@ def ip_report_streaks(spark: SparkSession, source_dir: str, first: str = FIRST_D
     rows = report_rows(_ctx(spark, source_dir), day_range(first, last), lookback, minimums=minimums)
     present = rows.select("ds", "src_ip").distinct()
     return consecutive_streaks(present, ["src_ip"]).select("ds", "src_ip", "streak_days")
+
+
+# ---------------------------------------------------------------- learned limits
+
+
+def ip_volume_limits(spark: SparkSession, source_dir: str, split: str = "20261001", out_root: str | None = None, memory_days: int = 28) -> DataFrame:
+    """Learns from the days before ``split`` how far addresses exceed their usual volume and judges each day since.
+
+    An address should exceed its limit on one day in twenty. The limit follows
+    from its own last ``memory_days`` days and the learned margins, which are
+    stored under ``ds = split`` beside the quality on the days judged
+    (``volume_limits_quality``); ``stored_volume_limits`` loads them again.
+    """
+    ctx = JobContext(spark, source_dir, out_root)
+    series = ctx.table(IP_SERIES).withColumn("orders", count_from_text("order_id_cnt_uv")).where(F.col("orders").isNotNull())
+    volumes = series.groupBy("src_ip", "event_date").agg(F.max("orders").alias("orders"))
+    learned = VolumeLimits.fit(with_history(volumes.where(F.col("event_date") < split), memory_days))
+    ctx.store.overwrite_partition(learned.margins, VOLUME_MARGINS_TABLE, schemas.VOLUME_MARGINS, split)
+    recent = with_history(volumes.where(F.col("event_date") >= shift_day(split, -memory_days)), memory_days)
+    judged = stored_volume_limits(ctx, split).judge(recent.where(F.col("event_date") >= split))
+    ctx.store.overwrite_partition(VolumeLimits.quality(judged), VOLUME_QUALITY_TABLE, schemas.VOLUME_QUALITY, split)
+    return judged.select("src_ip", "event_date", "orders", "upper_limit", "is_surge")
+
+
+def stored_volume_limits(ctx: JobContext, split: str) -> VolumeLimits:
+    """The margins learned from the days before ``split``, as stored."""
+    return VolumeLimits(ctx.store.read_partition(VOLUME_MARGINS_TABLE, schemas.VOLUME_MARGINS, split).drop("ds"))
+
+
+def volume_limits_quality(spark: SparkSession, source_dir: str, split: str = "20261001", out_root: str | None = None) -> DataFrame:
+    """The stored quality of learned limits: part of surges and mean loss, against one and a half times the recent peak."""
+    return JobContext(spark, source_dir, out_root).store.read_partition(VOLUME_QUALITY_TABLE, schemas.VOLUME_QUALITY, split)
