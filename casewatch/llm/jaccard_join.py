@@ -32,6 +32,8 @@ STEP = 32
 TOLERANCE = 1e-6
 #: Texts that one task compares with each other.
 BLOCK = 1500
+#: What str.split() takes for white space.
+WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, (BANDS * ROWS + WORDS, 1), dtype=np.uint64) | np.uint64(1)
 _KNOWN: dict[str, int] = {}
@@ -180,7 +182,7 @@ def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = found.where("class is not null").groupBy("class").agg(F.min(F.struct("doc_id", "copy")).alias("one")).select("one.*")
     first = first.select(F.col("doc_id").alias("__id"), F.col("copy").alias("__copy"))
     rows = docs.withColumn("__own", F.xxhash64("doc_id", "text"))
-    with_words = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", "")) > 0
+    with_words = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, "")) > 0
     kept = rows.where(with_words).join(first, (F.col("__own") == F.col("__copy")) & F.col("doc_id").eqNullSafe(F.col("__id")))
     return kept.dropDuplicates(["__own", "doc_id"]).select(docs.columns).union(docs.where(~with_words))
 

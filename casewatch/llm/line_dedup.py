@@ -10,8 +10,9 @@ pass, and settles those that do with exact counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -135,6 +136,8 @@ class LineIndex:
     min_docs: int = 5
     min_chars: int = 40
     shards: int = 64
+    #: Frequent keys that a shard may hold on average; beyond that there are more shards.
+    shard_keys: int = 1_000_000
 
     @classmethod
     def empty(cls, spark: SparkSession, **settings: int) -> LineIndex:
@@ -155,9 +158,12 @@ class LineIndex:
         both = self.counts.withColumn("change", F.lit(0).cast("long")).unionByName(change.withColumn("refs", F.lit(0).cast("long")))
         totals = written(both.groupBy(KEY).agg(F.sum("refs").alias("before"), F.sum(F.col("refs") + F.col("change")).alias("refs"))
                          .where("before > 0 or refs > 0"), "line-counts")
-        crossed = totals.where((F.col("before") >= self.min_docs) != (F.col("refs") >= self.min_docs))
-        return LineIndex(references, totals.where("refs > 0").select(*KEY, "refs"), written(self._new_filters(crossed, totals), "line-filters"),
-                         self.min_docs, self.min_chars, self.shards)
+        frequent = totals.where(F.col("refs") >= self.min_docs)
+        crossed, grown, number = totals.where((F.col("before") >= self.min_docs) != (F.col("refs") >= self.min_docs)), self, frequent.count()
+        if number > self.shards * self.shard_keys:  # all keys move to new shards
+            crossed, grown = frequent, replace(self, filters=self.filters.limit(0), shards=2 * math.ceil(number / self.shard_keys))
+        return replace(grown, references=references, counts=totals.where("refs > 0").select(*KEY, "refs"),
+                       filters=written(grown._new_filters(crossed, totals), "line-filters"))
 
     def _shard(self):
         return F.pmod("h2", F.lit(self.shards)).cast("int").alias("shard")

@@ -72,3 +72,9 @@ def test_one_text_of_each_class_stays(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, copy int")
     first = {c for _, c, _ in plain(rows)}
     assert sorted(r.doc_id for r in one_of_each(docs).collect()) == sorted(first)
+
+
+def test_texts_of_any_white_space_stay(spark):
+    blank = [(i, chr(i)) for i in range(1, 0x3001) if chr(i).isspace()]
+    docs = spark.createDataFrame(blank + [(0, "a\u3000b"), (99999, "a b")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in one_of_each(docs).collect()) == [0, *(i for i, _ in blank)]

@@ -62,6 +62,16 @@ def test_dedup_equals_a_plain_count_and_can_be_undone(spark):
     assert result(rest.insert(docs.where("doc_id >= 12 or doc_id is null")), docs) == plain(rows)
 
 
+def test_more_frequent_lines_take_more_shards(spark):
+    rows = corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = LineIndex.empty(spark, shards=1, shard_keys=3).insert(docs.where("doc_id < 12"))
+    assert index.shards == 1
+    index = index.insert(docs.where("doc_id >= 12 or doc_id is null"))
+    assert index.shards > 4 and index.filters.count() > 1
+    assert result(index, docs) == plain(rows)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert LineIndex.empty(spark).insert(docs).dedup(docs).collect() == []
