@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from casewatch.operators import overlap
 from casewatch.operators.graph import connected_groups
 from casewatch.plans.crawlers import ip_crawler_groups, ip_leak_suspects, ip_summary_build
 from casewatch.plans.traffic import ip_traffic_report
@@ -70,6 +71,24 @@ def test_part_is_exact_and_no_links_give_no_rows(spark):
     assert ip_crawler_groups(spark, write_sources(spark, {"order_events": rows[:20]})).collect() == []
 
 
+def test_counts_settle_orders_of_few_addresses(spark, monkeypatch):
+    def compared(*_):
+        raise AssertionError("no pair needs its orders looked up again")
+
+    monkeypatch.setattr(overlap, "overlapping", compared)
+    rows = [pull(ip, o) for ip, orders in {"a": range(20), "b": range(14, 34), "c": range(30, 60), "d": range(100, 103)}.items() for o in orders]
+    got = ip_crawler_groups(spark, write_sources(spark, {"order_events": rows})).collect()
+    assert {tuple(r) for r in got} == plain(rows) and {r.src_ip for r in got} == {"a", "b"}
+
+
+def test_popular_orders_complete_the_rare_ones(spark):
+    # "a" and "b" share three orders of their own and four that all addresses pull: enough only together.
+    rows = [pull(ip, o) for ip in ["a", "b", *(f"other{i}" for i in range(40))] for o in range(4)]
+    rows += [pull(ip, o) for ip in "ab" for o in range(10, 13)] + [pull(f"other{i}", 100 + i) for i in range(40)]
+    got = ip_crawler_groups(spark, write_sources(spark, {"order_events": rows})).collect()
+    assert {tuple(r) for r in got} == plain(rows) and {r.src_ip for r in got} == {"a", "b"}
+
+
 def test_leak_suspects_by_hand(spark):
     # Seller 1 has 100 pulled orders, 10 of them in cases. "leak" pulled 10, 8 of those in cases; "shop" pulled all 100.
     rows = [pull("shop", o, 1) for o in range(100)] + [pull("leak", o, 1) for o in range(2, 12)] + [pull("one", 500, 2), pull("leak", None, 1), pull(None, 3, 1), pull("leak", 5, None)]
