@@ -209,15 +209,15 @@ def _run_days(lo: Column, hi: Column, first: int, last: int) -> Column:
     return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<int>"))
 
 
-def _as_of_days(df: DataFrame, keys: Sequence[str], day: str, value: str, first: int, last: int,
-                offset: int) -> DataFrame:
-    """Expand a step series (``value`` from ``day`` until the key's next day)
-    to one row per run day ``b`` with ``day ≤ b − offset``: (keys…, b, value)."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(day)
-    nxt = F.lead(day).over(w)
-    steps = df.withColumn("_next", F.coalesce(nxt, F.lit(last + offset + 1)))
-    runs = _run_days(F.col(day) + F.lit(offset), F.col("_next") + F.lit(offset - 1), first, last)
-    return steps.select(*_cols(keys), F.explode(runs).alias("b"), value)
+def _by_seller(df: DataFrame) -> DataFrame:
+    """Deals rows out by seller, which holds for all later steps per seller, run day, case day and app.
+
+    Done while there is one row per step of a count, so that the many rows per
+    run day are made where they are needed and never shuffled between these
+    steps. A seller has at most a row per app and pair of days here, however
+    many calls it has.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seller_id")
 
 
 def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag: int = 3) -> DataFrame:
@@ -229,75 +229,63 @@ def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag:
     f_n, l_n = _day_int(first), _day_int(last)
     calls = case_calls.where(F.col("ds") <= F.lit(_day_text(l_n - history_lag))).withColumn("_dn", _day_num(F.col("ds")))
     firsts = calls.groupBy("seller_id", "appkey", "order_id").agg(F.min("_dn").alias("_f"))
-    steps = (firsts.groupBy("seller_id", "appkey", "_f").agg(F.count("order_id").alias("_c"))
-             .withColumn("_cum", F.sum("_c").over(Window.partitionBy("seller_id", "appkey").orderBy("_f")
-                                                  .rowsBetween(Window.unboundedPreceding, 0))))
-    pairs = _as_of_days(steps, ["seller_id", "appkey"], "_f", "_cum", f_n, l_n, history_lag)
-    nick_first = (calls.where(F.col("seller_nick").isNotNull()).groupBy("seller_id", "seller_nick")
-                  .agg(F.min("_dn").alias("_f")))
-    nick_steps = (nick_first.groupBy("seller_id", "_f").agg(F.max("seller_nick").alias("_nick"))
-                  .withColumn("_nick", F.max("_nick").over(Window.partitionBy("seller_id").orderBy("_f")
-                                                           .rowsBetween(Window.unboundedPreceding, 0))))
-    nicks = _as_of_days(nick_steps, ["seller_id"], "_f", "_nick", f_n, l_n, history_lag)
-    totals = Window.partitionBy("seller_id", "b")
-    counted = (pairs.withColumnRenamed("_cum", "app_so_cnt")
-               .withColumn("total_call", F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(totals))))
-    # NULL sellers are one group here too, so their nick is joined NULL-safely.
-    nicks = nicks.withColumnRenamed("seller_id", "_nick_seller").withColumnRenamed("b", "_nick_b")
-    out = counted.join(nicks, counted["seller_id"].eqNullSafe(nicks["_nick_seller"]) & (counted["b"] == nicks["_nick_b"]),
-                       "left").drop("_nick_seller", "_nick_b")
+    counts = firsts.groupBy("seller_id", "appkey", "_f").agg(F.count("order_id").alias("_c"))
+    nicks = calls.where(F.col("seller_nick").isNotNull()).groupBy("seller_id", F.col("_dn").alias("_f")).agg(F.max("seller_nick").alias("_nick"))
+    # A seller's nick changes by day like its counts: it goes along as one more member, marked by a NULL count.
+    steps = _by_seller(counts.unionByName(nicks, allowMissingColumns=True)).withColumn("_is_app", F.col("_c").isNotNull())
+    member = Window.partitionBy("seller_id", "_is_app", "appkey").orderBy("_f")
+    so_far = member.rowsBetween(Window.unboundedPreceding, 0)
+    steps = steps.select("seller_id", "appkey", "_is_app", "_f", F.sum("_c").over(so_far).alias("app_so_cnt"), F.max("_nick").over(so_far).alias("_nick"),
+                         F.coalesce(F.lead("_f").over(member), F.lit(l_n + history_lag + 1)).alias("_next"))
+    runs = _run_days(F.col("_f") + F.lit(history_lag), F.col("_next") + F.lit(history_lag - 1), f_n, l_n)
+    seller = Window.partitionBy("seller_id", "b")
+    out = (steps.select("seller_id", "appkey", "_is_app", "app_so_cnt", "_nick", F.explode(runs).alias("b"))
+           .withColumns({"total_call": F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(seller)), "seller_nick": F.max("_nick").over(seller)})
+           .where("_is_app"))
     units = rounded_units("app_so_cnt", "total_call", SHARE_SCALE)
     return out.select(
         "b", F.date_format(F.date_from_unix_date(F.col("b") - 1), "yyyyMMdd").alias("event_date"),
-        "seller_id", F.col("_nick").alias("seller_nick"), "appkey", "app_so_cnt", "total_call",
+        "seller_id", "seller_nick", "appkey", "app_so_cnt", "total_call",
         units_to_double(units, SHARE_SCALE).alias("app_prior_prob"), units.alias("app_prior_prob_units"),
     )
 
 
-def likelihood_by_run_day(case_calls: DataFrame, first: str, last: str, case_lag: int = 2) -> DataFrame:
-    """``daily_likelihood`` of every run day b with case window from b − lag.
+def posterior_by_run_day(case_calls: DataFrame, prior: DataFrame, first: str, last: str, case_lag: int = 2) -> DataFrame:
+    """Posterior of every run day b with case window from b − lag, from the run days' priors (with ``b``).
 
     A case row belongs to run b when both its load day and its creation day
     are ≥ b − lag, i.e. ``b ≤ min(load, creation) + lag``. Orders are counted
     per last valid day first; only these counts are repeated per run day.
+
+    Columns: b, then the seven posterior columns.
     """
     f_n, l_n = _day_int(first), _day_int(last)
-    rows = (case_calls.where((F.col("ds") >= F.lit(_day_text(f_n - case_lag)))
+    rows = (case_calls.where(F.col("seller_id").isNotNull() & (F.col("ds") >= F.lit(_day_text(f_n - case_lag)))
                              & (F.col("gmt_create") >= day_start(_day_text(f_n - case_lag))))
             .withColumn("create_date", day_key("gmt_create"))
             .withColumn("_k", F.least(_day_num(F.col("ds")), F.unix_date(F.to_date("gmt_create")))))
     per_order = rows.groupBy("create_date", "seller_id", "appkey", "order_id").agg(F.max("_k").alias("_k"))
-    later = Window.partitionBy("create_date", "seller_id", "appkey").orderBy(F.col("_k").desc())
-    steps = (per_order.groupBy("create_date", "seller_id", "appkey", "_k").agg(F.count("order_id").alias("_c"))
-             .withColumn("app_order_cnt", F.sum("_c").over(later.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("_before", F.coalesce(F.lead("_k").over(later), F.lit(f_n - case_lag - 1))))
-    counted = steps.select("create_date", "seller_id", "appkey", "app_order_cnt",
-                           F.explode(_run_days(F.col("_before") + F.lit(case_lag + 1), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
-    nick_rows = (rows.where(F.col("seller_nick").isNotNull()).groupBy("create_date", "seller_id", "seller_nick")
-                 .agg(F.max("_k").alias("_k")))
-    nicks = (nick_rows.select("create_date", "seller_id", "seller_nick",
-                              F.explode(_run_days(F.lit(f_n), F.col("_k") + F.lit(case_lag), f_n, l_n)).alias("b"))
-             .groupBy("b", "create_date", "seller_id").agg(F.max("seller_nick").alias("seller_nick")))
-    w = Window.partitionBy("b", "create_date", "seller_id")
-    out = (counted.withColumn("seller_order_sum", F.when(F.col("seller_id").isNotNull(), F.sum("app_order_cnt").over(w)))
-           .join(nicks, ["b", "create_date", "seller_id"], "left"))
-    units = rounded_units("app_order_cnt", "seller_order_sum", SHARE_SCALE)
-    return out.withColumn("app_base_prob_units", units).withColumn("app_base_prob", units_to_double(units, SHARE_SCALE))
-
-
-def posterior_by_run_day(likelihood: DataFrame, prior: DataFrame) -> DataFrame:
-    """Posterior of every run day from per-run-day likelihoods and priors (both with ``b``).
-
-    Columns: b, then the seven posterior columns.
-    """
-    p = prior.where(F.col("seller_id").isNotNull() & F.col("appkey").isNotNull()).select(
-        "b", "seller_id", "appkey", F.col("app_prior_prob").alias("_prior"))
-    joined = likelihood.where(F.col("seller_id").isNotNull()).join(p, ["b", "seller_id", "appkey"], "left")
-    prior_units = F.coalesce(double_to_units("_prior", SHARE_SCALE), F.lit(10**SHARE_SCALE).cast("long"))
-    score = rounded_units(F.col("app_base_prob_units") * prior_units, F.lit(10 ** (2 * SHARE_SCALE)), SCORE_SCALE)
-    scored = joined.withColumn("_s", score)
-    evidence = F.sum("_s").over(Window.partitionBy("b", "create_date", "seller_id"))
-    scored = scored.withColumn("_e", evidence)
+    counts = per_order.groupBy("create_date", "seller_id", "appkey", "_k").agg(F.count("order_id").alias("_c"))
+    nicks = rows.where(F.col("seller_nick").isNotNull()).groupBy("create_date", "seller_id", "_k").agg(F.max("seller_nick").alias("_nick"))
+    priors = prior.where(F.col("seller_id").isNotNull() & F.col("appkey").isNotNull()).select(
+        "seller_id", "appkey", F.col("b").alias("_prior_b"), double_to_units("app_prior_prob", SHARE_SCALE).alias("_prior"))
+
+    # Nicks and priors go along as members without a count, so that no join has to bring them together with the counts.
+    steps = _by_seller(counts.unionByName(nicks, allowMissingColumns=True).unionByName(priors, allowMissingColumns=True)).withColumn("_is_app", F.col("_c").isNotNull())
+    later = Window.partitionBy("seller_id", "create_date", "_is_app", "appkey").orderBy(F.col("_k").desc())
+    so_far = later.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.coalesce(F.lead("_k").over(later), F.lit(f_n - case_lag - 1))
+    steps = steps.withColumns({"_n": F.sum("_c").over(so_far), "_nick": F.max("_nick").over(so_far), "_before": before})
+    runs = _run_days(F.col("_before") + F.lit(case_lag + 1), F.col("_k") + F.lit(case_lag), f_n, l_n)
+    runs = F.when(F.col("_prior_b").isNotNull(), F.array("_prior_b")).otherwise(runs)
+    by_run = steps.select("create_date", "seller_id", "appkey", "_is_app", "_n", "_nick", "_prior", F.explode(runs).alias("b"))
+
+    by_run = by_run.withColumn("_prior", F.max("_prior").over(Window.partitionBy("seller_id", "appkey", "b"))).where(F.col("create_date").isNotNull())
+    seller_day = Window.partitionBy("seller_id", "create_date", "b")
+    cases = by_run.withColumns({"_total": F.sum("_n").over(seller_day), "seller_nick": F.max("_nick").over(seller_day)}).where("_is_app")
+    prior_units = F.coalesce("_prior", F.lit(10**SHARE_SCALE).cast("long"))
+    score = rounded_units(rounded_units("_n", "_total", SHARE_SCALE) * prior_units, F.lit(10 ** (2 * SHARE_SCALE)), SCORE_SCALE)
+    scored = cases.withColumn("_s", score).withColumn("_e", F.sum("_s").over(seller_day))
     return scored.select(
         "b", F.col("create_date").alias("event_date"), "seller_id", "seller_nick", "appkey",
         units_to_double("_s", SCORE_SCALE).alias("s_bayes_app_prob"),

@@ -343,8 +343,7 @@ def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str
         stored = (ctx.store.read_table(PRIOR_TABLE, schemas.SELLER_APP_PRIOR)
                   .where(F.col("ds").isin(chunk))
                   .withColumn("b", F.unix_date(F.to_date("ds", "yyyyMMdd"))))
-        lk = attr.likelihood_by_run_day(calls, chunk[0], chunk[-1], CASE_LAG)
-        return _with_ds_from_run_day(attr.posterior_by_run_day(lk, stored))
+        return _with_ds_from_run_day(attr.posterior_by_run_day(calls, stored, chunk[0], chunk[-1], CASE_LAG))
 
     backfill(ctx.store, PRIOR_TABLE, schemas.SELLER_APP_PRIOR, days, priors, chunk_days, run_id)
     backfill(ctx.store, POSTERIOR_TABLE, schemas.SELLER_APP_POSTERIOR, days, posteriors, chunk_days, run_id)
@@ -364,7 +363,7 @@ def seller_posterior_revisions(spark: SparkSession, source_dir: str, first: str
     """
     calls = JobContext(spark, source_dir).table(CASE_CALLS)
     prior = attr.prior_by_run_day(calls, first, last, HISTORY_LAG)
-    post = attr.posterior_by_run_day(attr.likelihood_by_run_day(calls, first, last, CASE_LAG), prior)
+    post = attr.posterior_by_run_day(calls, prior, first, last, CASE_LAG)
     keys = ["event_date", "seller_id", "appkey"]
     now = post.select("b", *keys, F.col("app_poster_prob").alias("new_posterior"))
     before = post.select((F.col("b") + 1).alias("b"), *keys, F.col("app_poster_prob").alias("prev_posterior"))

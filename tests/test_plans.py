@@ -58,3 +58,11 @@ def test_distinct_counts_shuffle_on_the_item_so_hot_keys_spread(plans):
                for line in plans["posterior"].splitlines())
     assert any("hashpartitioning(" in line and "owner_id" in line and "dst_addr" in line
                for line in plans["traffic"].splitlines())
+
+
+def test_backfill_shuffles_no_rows_per_run_day(spark, sf001):
+    calls = read_source(spark, sf001, "case_calls")
+    prior = attr.prior_by_run_day(calls, "20260910", "20261015")
+    for df in (prior, attr.posterior_by_run_day(calls, prior, "20260910", "20261015")):
+        exchanges = [line for line in _plan(df).splitlines() if "Exchange hashpartitioning(" in line]
+        assert exchanges and not [line for line in exchanges if "(b#" in line or " b#" in line]
