@@ -74,7 +74,9 @@ def day_number(day: Column | str) -> Column:
 
 
 def day_from_number(n: Column | str) -> Column:
-    return F.date_format(F.date_from_unix_date(_col(n)), DAY_FORMAT)
+    """The day key of a number of days since 1970-01-01, put together from its parts: cheaper than formatting a date for each of very many rows."""
+    day = F.date_from_unix_date(_col(n))
+    return (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("string")
 
 
 # ---------------------------------------------------------------- text

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import (
+    day_from_number,
     day_key,
     day_start,
     double_to_units,
@@ -203,12 +204,6 @@ def _day_num(c: Column) -> Column:
     return F.unix_date(F.to_date(F.try_to_timestamp(c, F.lit("yyyyMMdd"))))
 
 
-def _run_days(lo: Column, hi: Column, first: int, last: int) -> Column:
-    """Run-day numbers in ``[max(lo, first), min(hi, last)]`` as an array."""
-    a, b = F.greatest(lo, F.lit(first)), F.least(hi, F.lit(last))
-    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<int>"))
-
-
 def _by_seller(df: DataFrame) -> DataFrame:
     """Deals rows out by seller, which holds for all later steps per seller, run day, case day and app.
 
@@ -220,6 +215,20 @@ def _by_seller(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seller_id")
 
 
+def _by_stretch(steps: DataFrame, *group: str) -> DataFrame:
+    """Each step, once per stretch of run days (``_start`` to ``_end``) in which no step of its group begins or ends.
+
+    A step holds on the run days ``_from`` to ``_to``; one that holds on none is
+    left out. A group's totals stay the same within a stretch, so they are
+    summed up once for it, and only the results are repeated per run day.
+    """
+    whole = Window.partitionBy(*group)
+    starts = F.array_sort(F.array_union(F.collect_set("_from").over(whole), F.collect_set(F.col("_to") + 1).over(whole)))
+    stretches = F.transform("_starts", lambda day, i: F.struct(day.alias("_start"), (F.get("_starts", i + 1) - 1).alias("_end")))
+    own = F.filter(stretches, lambda s: s["_start"].between(F.col("_from"), F.col("_to")))
+    return steps.where("_from <= _to").withColumn("_starts", starts).select("*", F.inline(own)).drop("_starts")
+
+
 def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag: int = 3) -> DataFrame:
     """The prior table of every run day b in ``[first, last]``, history ds ≤ b − lag.
 
@@ -235,19 +244,17 @@ def prior_by_run_day(case_calls: DataFrame, first: str, last: str, history_lag:
     steps = _by_seller(counts.unionByName(nicks, allowMissingColumns=True)).withColumn("_is_app", F.col("_c").isNotNull())
     member = Window.partitionBy("seller_id", "_is_app", "appkey").orderBy("_f")
     so_far = member.rowsBetween(Window.unboundedPreceding, 0)
-    steps = steps.select("seller_id", "appkey", "_is_app", "_f", F.sum("_c").over(so_far).alias("app_so_cnt"), F.max("_nick").over(so_far).alias("_nick"),
-                         F.coalesce(F.lead("_f").over(member), F.lit(l_n + history_lag + 1)).alias("_next"))
-    runs = _run_days(F.col("_f") + F.lit(history_lag), F.col("_next") + F.lit(history_lag - 1), f_n, l_n)
-    seller = Window.partitionBy("seller_id", "b")
-    out = (steps.select("seller_id", "appkey", "_is_app", "app_so_cnt", "_nick", F.explode(runs).alias("b"))
+    steps = steps.select("seller_id", "appkey", "_is_app", F.sum("_c").over(so_far).alias("app_so_cnt"), F.max("_nick").over(so_far).alias("_nick"),
+                         F.greatest(F.col("_f") + F.lit(history_lag), F.lit(f_n)).alias("_from"),
+                         F.least(F.lead("_f").over(member) + F.lit(history_lag - 1), F.lit(l_n)).alias("_to"))
+    seller = Window.partitionBy("seller_id", "_start")
+    out = (_by_stretch(steps, "seller_id")
            .withColumns({"total_call": F.when(F.col("seller_id").isNotNull(), F.sum("app_so_cnt").over(seller)), "seller_nick": F.max("_nick").over(seller)})
            .where("_is_app"))
-    units = rounded_units("app_so_cnt", "total_call", SHARE_SCALE)
-    return out.select(
-        "b", F.date_format(F.date_from_unix_date(F.col("b") - 1), "yyyyMMdd").alias("event_date"),
-        "seller_id", "seller_nick", "appkey", "app_so_cnt", "total_call",
-        units_to_double(units, SHARE_SCALE).alias("app_prior_prob"), units.alias("app_prior_prob_units"),
-    )
+    out = out.withColumn("app_prior_prob_units", rounded_units("app_so_cnt", "total_call", SHARE_SCALE))
+    out = out.select("seller_id", "seller_nick", "appkey", "app_so_cnt", "total_call", units_to_double("app_prior_prob_units", SHARE_SCALE).alias("app_prior_prob"),
+                     "app_prior_prob_units", F.explode(F.sequence("_start", "_end")).alias("b"))
+    return out.select("b", day_from_number(F.col("b") - 1).alias("event_date"), *out.columns[:-1])
 
 
 def posterior_by_run_day(case_calls: DataFrame, prior: DataFrame, first: str, last: str, case_lag: int = 2) -> DataFrame:
@@ -262,32 +269,36 @@ def posterior_by_run_day(case_calls: DataFrame, prior: DataFrame, first: str, la
     f_n, l_n = _day_int(first), _day_int(last)
     rows = (case_calls.where(F.col("seller_id").isNotNull() & (F.col("ds") >= F.lit(_day_text(f_n - case_lag)))
                              & (F.col("gmt_create") >= day_start(_day_text(f_n - case_lag))))
-            .withColumn("create_date", day_key("gmt_create"))
-            .withColumn("_k", F.least(_day_num(F.col("ds")), F.unix_date(F.to_date("gmt_create")))))
-    per_order = rows.groupBy("create_date", "seller_id", "appkey", "order_id").agg(F.max("_k").alias("_k"))
-    counts = per_order.groupBy("create_date", "seller_id", "appkey", "_k").agg(F.count("order_id").alias("_c"))
-    nicks = rows.where(F.col("seller_nick").isNotNull()).groupBy("create_date", "seller_id", "_k").agg(F.max("seller_nick").alias("_nick"))
+            .withColumn("_created", F.unix_date(F.to_date("gmt_create")))
+            .withColumn("_k", F.least(_day_num(F.col("ds")), F.col("_created"))))
+    per_order = rows.groupBy("_created", "seller_id", "appkey", "order_id").agg(F.max("_k").alias("_k"))
+    counts = per_order.groupBy("_created", "seller_id", "appkey", "_k").agg(F.count("order_id").alias("_c"))
+    nicks = rows.where(F.col("seller_nick").isNotNull()).groupBy("_created", "seller_id", "_k").agg(F.max("seller_nick").alias("_nick"))
     priors = prior.where(F.col("seller_id").isNotNull() & F.col("appkey").isNotNull()).select(
         "seller_id", "appkey", F.col("b").alias("_prior_b"), double_to_units("app_prior_prob", SHARE_SCALE).alias("_prior"))
 
     # Nicks and priors go along as members without a count, so that no join has to bring them together with the counts.
     steps = _by_seller(counts.unionByName(nicks, allowMissingColumns=True).unionByName(priors, allowMissingColumns=True)).withColumn("_is_app", F.col("_c").isNotNull())
-    later = Window.partitionBy("seller_id", "create_date", "_is_app", "appkey").orderBy(F.col("_k").desc())
+    # An app's priors become one value of its steps, so that they are not matched with the many rows per run day.
+    known = F.collect_list(F.when(F.col("_prior").isNotNull(), F.struct("_prior_b", "_prior"))).over(Window.partitionBy("seller_id", "appkey"))
+    steps = steps.withColumn("_priors", F.map_from_entries(known)).where(F.col("_created").isNotNull())
+    later = Window.partitionBy("seller_id", "_created", "_is_app", "appkey").orderBy(F.col("_k").desc())
     so_far = later.rowsBetween(Window.unboundedPreceding, 0)
-    before = F.coalesce(F.lead("_k").over(later), F.lit(f_n - case_lag - 1))
-    steps = steps.withColumns({"_n": F.sum("_c").over(so_far), "_nick": F.max("_nick").over(so_far), "_before": before})
-    runs = _run_days(F.col("_before") + F.lit(case_lag + 1), F.col("_k") + F.lit(case_lag), f_n, l_n)
-    runs = F.when(F.col("_prior_b").isNotNull(), F.array("_prior_b")).otherwise(runs)
-    by_run = steps.select("create_date", "seller_id", "appkey", "_is_app", "_n", "_nick", "_prior", F.explode(runs).alias("b"))
-
-    by_run = by_run.withColumn("_prior", F.max("_prior").over(Window.partitionBy("seller_id", "appkey", "b"))).where(F.col("create_date").isNotNull())
-    seller_day = Window.partitionBy("seller_id", "create_date", "b")
-    cases = by_run.withColumns({"_total": F.sum("_n").over(seller_day), "seller_nick": F.max("_nick").over(seller_day)}).where("_is_app")
-    prior_units = F.coalesce("_prior", F.lit(10**SHARE_SCALE).cast("long"))
-    score = rounded_units(rounded_units("_n", "_total", SHARE_SCALE) * prior_units, F.lit(10 ** (2 * SHARE_SCALE)), SCORE_SCALE)
-    scored = cases.withColumn("_s", score).withColumn("_e", F.sum("_s").over(seller_day))
+    steps = steps.select("seller_id", "_created", "appkey", "_is_app", "_priors", F.sum("_c").over(so_far).alias("_n"), F.max("_nick").over(so_far).alias("_nick"),
+                         F.greatest(F.lead("_k").over(later) + F.lit(case_lag + 1), F.lit(f_n)).alias("_from"),
+                         F.least(F.col("_k") + F.lit(case_lag), F.lit(l_n)).alias("_to"))
+    stretch = Window.partitionBy("seller_id", "_created", "_start")
+    cases = (_by_stretch(steps, "seller_id", "_created")
+             .withColumns({"_total": F.sum("_n").over(stretch), "seller_nick": F.max("_nick").over(stretch)}).where("_is_app"))
+    by_run = cases.select("seller_id", "_created", "seller_nick", "appkey", "_priors", rounded_units("_n", "_total", SHARE_SCALE).alias("_share"),
+                          F.explode(F.sequence("_start", "_end")).alias("b"))
+
+    prior_units = F.coalesce(F.try_element_at("_priors", F.col("b")), F.lit(10**SHARE_SCALE).cast("long"))
+    score = rounded_units(F.col("_share") * prior_units, F.lit(10 ** (2 * SHARE_SCALE)), SCORE_SCALE)
+    scored = by_run.select("b", "seller_id", "_created", "seller_nick", "appkey", score.alias("_s"))
+    scored = scored.withColumn("_e", F.sum("_s").over(Window.partitionBy("seller_id", "_created", "b")))
     return scored.select(
-        "b", F.col("create_date").alias("event_date"), "seller_id", "seller_nick", "appkey",
+        "b", day_from_number("_created").alias("event_date"), "seller_id", "seller_nick", "appkey",
         units_to_double("_s", SCORE_SCALE).alias("s_bayes_app_prob"),
         units_to_double("_e", SCORE_SCALE).alias("s_bayes_prob"),
         units_to_double(rounded_units("_s", "_e", SCORE_SCALE), SCORE_SCALE).alias("app_poster_prob"),

@@ -91,14 +91,17 @@ def daily_pairs(pulls: DataFrame, key: str = "dst_addr", member: str = "owner_id
 def new_members(pairs: DataFrame, key: str = "dst_addr", member: str = "owner_id") -> DataFrame:
     """Per (ds, key): distinct non-NULL members whose pair is absent the day before.
 
-    An anti-join against the pairs moved one day forward; NULL never equals,
-    so a pair with a NULL always counts as new (a NULL member adds 0). Keys
-    with no new pair have no row. Both sides are shuffled on the full pair,
-    which spreads a crawler address over many tasks.
+    Each pair is put down for its day and, as known, for the day after, so
+    that one pass over the pairs finds those that are not known. NULL never
+    equals, so a pair with a NULL always counts as new (a NULL member adds 0).
+    Keys with no new pair have no row. The pairs are shuffled in full, which
+    spreads a crawler address over many tasks.
     """
-    yesterday = pairs.select(next_day("ds").alias("ds"), key, member)
-    fresh = pairs.join(yesterday, ["ds", key, member], "left_anti")
-    return fresh.groupBy("ds", key).agg(F.count_distinct(member).alias("new_owner_cnt"))
+    days = F.array(F.struct(F.col("ds"), F.lit(False).alias("_known")), F.struct(next_day("ds").alias("ds"), F.lit(True).alias("_known")))
+    seen = pairs.select(key, member, F.inline(days)).groupBy("ds", key, member).agg(F.min("_known").alias("_before_only"), F.max("_known").alias("_known"))
+    unequal = F.col("ds").isNull() | F.col(key).isNull() | F.col(member).isNull()
+    fresh = seen.where(~F.col("_before_only") & (~F.col("_known") | unequal))
+    return fresh.groupBy("ds", key).agg(F.count(member).alias("new_owner_cnt"))
 
 
 def new_member_ratio(df: DataFrame, new: str = "new_owner_cnt", covered: str = "owner_id_cnt") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import (
+    day_from_number,
     day_key,
     day_range,
     day_start,
@@ -317,7 +318,7 @@ CASE_LAG = 2
 
 
 def _with_ds_from_run_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("ds", F.date_format(F.date_from_unix_date("b"), "yyyyMMdd")).drop("b")
+    return df.withColumn("ds", day_from_number("b")).drop("b")
 
 
 def case_app_bayes_model_range(spark: SparkSession, source_dir: str, first: str = RANGE_FIRST,

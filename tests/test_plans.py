@@ -3,6 +3,7 @@
 import pytest
 
 from casewatch.operators import attribution as attr
+from casewatch.operators import trends as tr
 from casewatch.plans import alerts, devices, traffic
 from casewatch.plans.context import JobContext
 from casewatch.sources.tables import read_source
@@ -66,3 +67,18 @@ def test_backfill_shuffles_no_rows_per_run_day(spark, sf001):
     for df in (prior, attr.posterior_by_run_day(calls, prior, "20260910", "20261015")):
         exchanges = [line for line in _plan(df).splitlines() if "Exchange hashpartitioning(" in line]
         assert exchanges and not [line for line in exchanges if "(b#" in line or " b#" in line]
+
+
+def test_backfill_sums_up_before_it_repeats_rows_per_run_day(spark, sf001):
+    calls = read_source(spark, sf001, "case_calls")
+    prior = attr.prior_by_run_day(calls, "20260910", "20261015")
+    stored = spark.createDataFrame([], prior.schema)
+    # Only the evidence, which changes with each day's prior, is summed up over the rows per run day.
+    for df, most in ((prior, 0), (attr.posterior_by_run_day(calls, stored, "20260910", "20261015"), 1)):
+        windows = [line for line in _plan(df).splitlines() if "Window [" in line]
+        assert windows and len([line for line in windows if " b#" in line or "[b#" in line]) <= most
+
+
+def test_new_members_read_the_pairs_once(spark, sf001):
+    pairs = tr.daily_pairs(read_source(spark, sf001, "order_events"))
+    assert _plan(tr.new_members(pairs)).count("FileScan") == 1
